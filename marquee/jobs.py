@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import approx, audits, matching, reports
+from marquee.operators.tables import Warehouse
+from marquee.plans import approx, audits, changes, matching, reports, runs
+from marquee.plans.runs import ensure_databases
+from marquee.runtime import new_run_root
 from marquee.plans.gold import best_ratings, conform_movies
 from marquee.plans.silver import clean_catalog, clean_ratings
 from marquee.sources import feeds
@@ -226,6 +229,78 @@ def title_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.title_rating_history(silver_ratings(spark, data_dir))
 
 
+# ---------------------------------------------------------------- changes ---
+
+# Point in time of the catalog view: the state after the batch of 30 June 2025.
+AS_OF_BATCH = 20250630
+
+
+def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.clean_changes(feeds.catalog_changes(spark, data_dir))
+
+
+def catalog_upsert_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the silver catalog, apply every change batch as upserts on
+    (title, releaseYear) in one rewrite to a new version, re-register."""
+    wh = Warehouse(new_run_root(spark, "upsert"))
+    ensure_databases(spark, wh)
+    name, root = wh.name("silver", "catalog"), wh.path("silver", "catalog")
+    changes.rewrite_table(spark, silver_catalog(spark, data_dir).drop("_sourceFile"), name, root, 0)
+    upserted = changes.apply_changes(spark.table(name), _changes(spark, data_dir))
+    changes.rewrite_table(spark, upserted, name, root, 1)
+    return spark.table(name)
+
+
+def catalog_as_of_batch(spark: SparkSession, data_dir: str, as_of: int = AS_OF_BATCH) -> DataFrame:
+    """The silver catalog as it stood after batch ``as_of``."""
+    base = silver_catalog(spark, data_dir).drop("_sourceFile")
+    return changes.apply_changes(base, _changes(spark, data_dir), up_to_batch=as_of)
+
+
+def _gold_before_after(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    wh = Warehouse(new_run_root(spark, "gold-upsert"))
+    ensure_databases(spark, wh)
+    name, root = wh.name("gold", "movies"), wh.path("gold", "movies")
+    ratings = silver_ratings(spark, data_dir)
+    base = silver_catalog(spark, data_dir).drop("_sourceFile")
+    cleaned = _changes(spark, data_dir)
+    old_path = changes.rewrite_table(spark, conform_movies(base, ratings), name, root, 0)
+    old = spark.read.parquet(old_path)
+    new = changes.refresh_gold_for_keys(old, changes.apply_changes(base, cleaned), ratings,
+                                        changes.touched_keys(cleaned))
+    changes.rewrite_table(spark, new, name, root, 1)
+    return old, spark.table(name)
+
+
+def gold_after_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after the catalog upserts: untouched keys keep their rows, only
+    touched keys are conformed again; stored as a new gold version."""
+    return _gold_before_after(spark, data_dir)[1]
+
+
+def gold_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold rows added, removed or changed by the catalog upserts."""
+    old, new = _gold_before_after(spark, data_dir)
+    return changes.snapshot_diff(old, new)
+
+
+def upsert_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit the change batches one at a time into a fresh batch log and
+    return the committed state; rerunning resumes after the last commit."""
+    root = new_run_root(spark, "upsert-log")
+    base = silver_catalog(spark, data_dir).drop("_sourceFile")
+    return changes.resumable_upsert(spark, root, base, _changes(spark, data_dir))
+
+
+# ------------------------------------------------------------ stored sinks ---
+
+def sink_append_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver ratings of file years 2010-2017, append 2018-2025 in
+    strict mode, reject two drifted appends; the stored table after."""
+    wh = Warehouse(new_run_root(spark, "strict"))
+    return runs.append_strict_demo(spark, wh, silver_ratings(spark, data_dir))
+
+
 # ----------------------------------------------------------------- approx ---
 
 def approx_distinct_titles_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,4 +319,5 @@ def approx_median_rating_per_file_year(spark: SparkSession, data_dir: str) -> Da
     return approx.median_rating_per_file_year(silver_ratings(spark, data_dir))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession"}]
+__all__ = [n for n, v in list(globals().items())
+           if callable(v) and not n.startswith("_") and getattr(v, "__module__", "") == __name__]
