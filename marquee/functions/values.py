@@ -31,6 +31,35 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+# The same rules as SQL text over a SQL expression, for table-wide
+# projections built with one ``selectExpr`` call instead of one JVM round
+# trip per function.
+
+def trim_spaces_sql(e: str) -> str:
+    return f"trim(BOTH ' ' FROM {e})"
+
+
+def blank_to_null_sql(e: str) -> str:
+    return f"nullif({e}, '')"
+
+
+def parse_int_sql(e: str) -> str:
+    t = trim_spaces_sql(e)
+    return f"try_cast(regexp_extract({t}, '^([+-]?[0-9]+)([.][0-9]+)?$', 1) AS INT)"
+
+
+def parse_double_sql(e: str) -> str:
+    t = trim_spaces_sql(e)
+    number = "^([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?)$"
+    return (f"CASE WHEN {t} = 'NaN' THEN double('NaN') "
+            f"ELSE try_cast(regexp_extract({t}, '{number}', 1) AS DOUBLE) END")
+
+
 def trim_spaces(c: Column | str) -> Column:
     """Strip leading and trailing U+0020 only; tabs, newlines and no-break
     spaces stay, as the feeds carry them on purpose."""

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _fold(name: str) -> str:
     return re.sub(r"[^a-z0-9]", "", name.lower())
 
@@ -43,7 +47,7 @@ def conform_synonyms(df: DataFrame, synonyms: dict[str, list[str]]) -> DataFrame
     however many groups there are.
     """
     consumed: set[str] = set()
-    resolved: dict[str, object] = {}
+    resolved: dict[str, str] = {}
     for canonical, names in synonyms.items():
         found = []
         for n in [canonical, *names]:
@@ -52,13 +56,13 @@ def conform_synonyms(df: DataFrame, synonyms: dict[str, list[str]]) -> DataFrame
                 found.append(c)
         consumed.update(found)
         if not found:
-            resolved[canonical] = F.lit(None).cast("string")
+            resolved[canonical] = "CAST(NULL AS STRING)"
         elif len(found) == 1:
-            resolved[canonical] = F.col(f"`{found[0]}`")
+            resolved[canonical] = _q(found[0])
         else:
-            resolved[canonical] = F.coalesce(*[F.col(f"`{c}`") for c in found])
-    kept = [F.col(f"`{c}`") for c in df.columns if c not in consumed]
-    return df.select(*kept, *[col.alias(name) for name, col in resolved.items()])
+            resolved[canonical] = f"coalesce({', '.join(_q(c) for c in found)})"
+    kept = [_q(c) for c in df.columns if c not in consumed]
+    return df.selectExpr(*kept, *[f"{e} AS {_q(name)}" for name, e in resolved.items()])
 
 
 def ensure_columns(df: DataFrame, optional: dict[str, DataType] | None = None,

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.names import lower_camel
-from marquee.functions.values import blank_to_null
+from marquee.functions.values import blank_to_null_sql, quoted
 
 CATALOG = "catalog_titles"
 RATINGS = "rating_rows"
@@ -58,17 +58,18 @@ def in_year_folders(path: Column, feed: str, first_year: int, last_year: int) ->
 
 
 def as_bronze(df: DataFrame, source_col: str = "source_file", drop: tuple[str, ...] = ()) -> DataFrame:
-    """Rename to lowerCamelCase, lineage to ``_sourceFile``, ``''`` to NULL."""
-    cols = []
+    """Rename to lowerCamelCase, lineage to ``_sourceFile``, ``''`` to NULL
+    (one projection)."""
+    exprs = []
     for field in df.schema.fields:
         if field.name in drop:
             continue
         name = "_sourceFile" if field.name == source_col else lower_camel(field.name)
-        c = F.col(f"`{field.name}`")
+        e = quoted(field.name)
         if field.dataType.simpleString() == "string" and field.name != source_col:
-            c = blank_to_null(c)
-        cols.append(c.alias(name))
-    return df.select(*cols)
+            e = blank_to_null_sql(e)
+        exprs.append(f"{e} AS {quoted(name)}")
+    return df.selectExpr(*exprs)
 
 
 def bronze_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
