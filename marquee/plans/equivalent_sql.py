@@ -255,3 +255,107 @@ UNION ALL
 SELECT show_id, source_file, CASE WHEN rk > 1 THEN 'duplicate' ELSE 'bad_year' END FROM k
 WHERE rk > 1 OR (ry IS NOT NULL AND ry <> '' AND {_int('ry')} IS NULL)
 """
+
+_RAW_RATINGS = f"""
+  SELECT source_file, row_no, {_blank_trim('title')} AS title,
+         coalesce({_blank_trim('release_year')}, {_blank_trim('year')}, {_blank_trim('start_year')}) AS ry,
+         coalesce({_blank_trim('imdb_rating')}, {_blank_trim('rating')}, {_blank_trim('average_rating')}) AS rt,
+         coalesce({_blank_trim('num_votes')}, {_blank_trim('votes')}) AS vo,
+         coalesce({_blank_trim('runtime_minutes')}, {_blank_trim('runtime')}, {_blank_trim('runtime_min')}) AS rm
+  FROM rating_rows
+"""
+
+RATINGS_REJECTS_SQL = f"""
+WITH t AS ({_RAW_RATINGS} WHERE {_RATINGS_RANGE})
+SELECT source_file AS sourceFile, row_no AS rowNo, 'blank_title' AS reason FROM t WHERE title IS NULL OR title = ''
+UNION ALL SELECT source_file, row_no, 'missing_year' FROM t WHERE {_int('ry')} IS NULL
+UNION ALL SELECT source_file, row_no, 'bad_rating' FROM t WHERE rt IS NOT NULL AND rt <> '' AND {_dbl('rt')} IS NULL
+UNION ALL SELECT source_file, row_no, 'bad_votes' FROM t WHERE vo IS NOT NULL AND vo <> '' AND {_int('vo')} IS NULL
+UNION ALL SELECT source_file, row_no, 'bad_runtime' FROM t WHERE rm IS NOT NULL AND rm <> '' AND {_int('rm')} IS NULL
+"""
+
+
+def _present_failed(field: str, raw: str, parse) -> str:
+    present = f"{raw} IS NOT NULL AND trim({raw}, ' ') <> ''"
+    return (f"SELECT '{field}' AS field, count(CASE WHEN {present} THEN 1 END) AS present, "
+            f"count(CASE WHEN {present} AND {parse(raw)} IS NULL THEN 1 END) AS failed")
+
+
+PARSE_FAILURE_PROFILE_SQL = f"""
+SELECT 'catalog' AS feed, * FROM (
+  {_present_failed('releaseYear', "nullif(release_year, '')", _int)} FROM catalog_titles
+  UNION ALL {_present_failed('imdbScore', "nullif(imdb_score, '')", _dbl)} FROM catalog_titles
+  UNION ALL {_present_failed('imdbVotes', "nullif(imdb_votes, '')", _int)} FROM catalog_titles)
+UNION ALL
+SELECT 'ratings', * FROM (
+  {_present_failed('releaseYear', 'ry', _int)} FROM ({_RAW_RATINGS})
+  UNION ALL {_present_failed('imdbRating', 'rt', _dbl)} FROM ({_RAW_RATINGS})
+  UNION ALL {_present_failed('imdbVotes', 'vo', _int)} FROM ({_RAW_RATINGS})
+  UNION ALL {_present_failed('runtimeMinutes', 'rm', _int)} FROM ({_RAW_RATINGS}))
+"""
+
+_CATALOG_ROWS = f"""
+  SELECT {_blank_trim('show_id')} AS showId, {_blank_trim('type')} AS type, {_blank_trim('title')} AS title,
+         {_blank_trim('director')} AS director, {_blank_trim('date_added')} AS dateAdded,
+         {_int(_blank_trim('release_year'))} AS releaseYear
+  FROM catalog_titles WHERE {_blank_trim('title')} IS NOT NULL AND {_blank_trim('title')} <> ''
+"""
+
+KEY_COLLISION_AUDIT_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY title, releaseYear, type
+      ORDER BY director DESC NULLS LAST, dateAdded DESC NULLS LAST, showId DESC NULLS LAST) AS rk
+  FROM ({_CATALOG_ROWS}))
+SELECT title, releaseYear, type, count(DISTINCT showId) AS records,
+       max(CASE WHEN rk = 1 THEN showId END) AS survivor, count(DISTINCT director) AS directors
+FROM r GROUP BY title, releaseYear, type HAVING count(DISTINCT showId) > 1
+"""
+
+DUPLICATE_ROW_REPORT_SQL = """
+SELECT 'catalog_titles' AS tableName, show_id AS recordId, count(*) AS copies,
+       count(DISTINCT catalog_titles) = 1 AS identical
+FROM catalog_titles GROUP BY show_id HAVING count(*) > 1
+UNION ALL
+SELECT 'rating_rows', source_file || '#' || CAST(row_no AS VARCHAR), count(*), count(DISTINCT rating_rows) = 1
+FROM rating_rows GROUP BY source_file, row_no HAVING count(*) > 1
+UNION ALL
+SELECT 'catalog_updates', CAST(change_seq AS VARCHAR), count(*), count(DISTINCT catalog_updates) = 1
+FROM catalog_updates GROUP BY change_seq HAVING count(*) > 1
+"""
+
+CHANGE_BATCH_SUMMARY_SQL = """
+WITH firsts AS (SELECT show_id, min(batch_no) AS fb FROM catalog_updates GROUP BY show_id),
+shows AS (
+  SELECT s.batch_no, s.show_id,
+         f.fb = s.batch_no AND s.show_id NOT IN (SELECT show_id FROM catalog_titles) AS is_new
+  FROM (SELECT DISTINCT batch_no, show_id FROM catalog_updates) s JOIN firsts f USING (show_id)),
+per_show AS (SELECT batch_no, count(CASE WHEN is_new THEN 1 END) AS newShows,
+                    count(CASE WHEN NOT is_new THEN 1 END) AS changedShows FROM shows GROUP BY batch_no)
+SELECT u.batch_no AS batchNo, count(DISTINCT change_seq) AS changes,
+       count(*) - count(DISTINCT change_seq) AS repeats, max(p.newShows) AS newShows,
+       max(p.changedShows) AS changedShows,
+       count(DISTINCT CASE WHEN CAST(changed_at AS DATE) < strptime(CAST(u.batch_no AS VARCHAR), '%Y%m%d')::DATE
+                           THEN change_seq END) AS late,
+       min(changed_at) AS firstChangedAt, max(changed_at) AS lastChangedAt
+FROM catalog_updates u JOIN per_show p USING (batch_no)
+GROUP BY u.batch_no
+"""
+
+RATINGS_FILE_PROFILE_SQL = f"""
+WITH r AS (SELECT source_file, title, {_int('ry')} AS y FROM ({_RAW_RATINGS})),
+p AS (SELECT source_file, count(*) AS records,
+             count(CASE WHEN title IS NOT NULL AND title <> '' AND y IS NOT NULL THEN 1 END) AS usable,
+             count(DISTINCT CASE WHEN title <> '' THEN title END) AS distinctTitles
+      FROM r GROUP BY source_file)
+SELECT f.file_path AS filePath, f.delivered_at AS deliveredAt, len(string_split(f.header, ','))::INTEGER AS columns,
+       coalesce(p.records, 0) AS records, coalesce(p.usable, 0) AS usable,
+       coalesce(p.distinctTitles, 0) AS distinctTitles,
+       year(f.delivered_at) > CAST(regexp_extract(f.file_path, 'ratings/([0-9]{{4}})/', 1) AS INTEGER) AS lateDelivery
+FROM feed_files f LEFT JOIN p ON p.source_file = f.file_path
+WHERE f.feed = 'ratings'
+"""
+
+SILVER_CATALOG_RECENT_SQL = SILVER_CATALOG_SQL.replace(
+    "ORDER BY director DESC NULLS LAST, dateAdded DESC NULLS LAST, showId DESC NULLS LAST",
+    "ORDER BY director IS NULL, CASE WHEN regexp_full_match(dateAdded, '[A-Z][a-z]+ [1-9][0-9]?, [0-9]{4}') "
+    "THEN try_strptime(dateAdded, '%B %d, %Y') END DESC NULLS LAST, showId DESC NULLS LAST")

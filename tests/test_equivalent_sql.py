@@ -29,6 +29,13 @@ CASES = [
     ("ratings_match_rate", sql.RATINGS_MATCH_RATE_SQL, False),
     ("earliest_director", sql.EARLIEST_DIRECTOR_SQL, False),
     ("catalog_rejects", sql.CATALOG_REJECTS_SQL, False),
+    ("ratings_rejects", sql.RATINGS_REJECTS_SQL, False),
+    ("parse_failure_profile", sql.PARSE_FAILURE_PROFILE_SQL, False),
+    ("key_collision_audit", sql.KEY_COLLISION_AUDIT_SQL, False),
+    ("duplicate_row_report", sql.DUPLICATE_ROW_REPORT_SQL, False),
+    ("change_batch_summary", sql.CHANGE_BATCH_SUMMARY_SQL, False),
+    ("ratings_file_profile", sql.RATINGS_FILE_PROFILE_SQL, False),
+    ("silver_catalog_recent", sql.SILVER_CATALOG_RECENT_SQL, False),
 ]
 
 
