@@ -72,3 +72,22 @@ def test_sink_append_strict_job(spark):
     got = jobs.sink_append_strict(spark, folder)
     want = jobs.silver_ratings(spark, folder).where(F.col("fileYear").between(2010, 2025))
     assert _bag(got) == _bag(want.select(*got.columns))
+
+
+def test_year_folders_strict_and_skipping(spark, tmp_path):
+    from marquee.sources.csv_files import read_ratings_years, year_folder_globs
+
+    # Made-up ratings files for the test: two years with different headers.
+    (tmp_path / "2010").mkdir()
+    (tmp_path / "2012").mkdir()
+    (tmp_path / "2013").mkdir()
+    (tmp_path / "2010" / "a.csv").write_text('Title,Year,Rating\n"Alpha","2010","8.0"\n"Beta ""B""",2010,\n')
+    (tmp_path / "2012" / "b.csv").write_text('start_year,title,average_rating\n2012,"Gamma\nTwo",7\n')
+    root = str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        year_folder_globs(spark, root, 2010, 2012)
+    assert len(year_folder_globs(spark, root, 2010, 2013, skip_missing=True)) == 2
+    rows = read_ratings_years(spark, root, 2010, 2013, skip_missing=True)
+    got = {(r["title"], r["year"], r["startYear"], r["rating"], r["averageRating"]) for r in rows.collect()}
+    assert got == {("Alpha", "2010", None, "8.0", None), ('Beta "B"', "2010", None, None, None),
+                   ("Gamma\nTwo", None, "2012", None, "7")}
