@@ -134,6 +134,11 @@ def busiest_rating_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.busiest_rating_keys(silver_ratings(spark, data_dir))
 
 
+def best_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    ratings = silver_ratings(spark, data_dir)
+    return reports.best_rows_per_file(ratings, best_ratings(ratings))
+
+
 def preview_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.preview(gold_movies(spark, data_dir), 10)
 

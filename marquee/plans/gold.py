@@ -31,10 +31,13 @@ BEST = "_best_"
 
 def best_rating_order(ratings: DataFrame) -> list:
     """Highest rating (NaN above every number), most votes, then every other
-    column in name order, greatest first; NULLs last throughout."""
+    column in name order, greatest first; NULLs last throughout.  Rows still
+    tied are identical in every column gold uses; the file name settles them
+    so reruns pick the same file."""
     lead = [greatest_first("imdbRating"), greatest_first("imdbVotes")]
     rest = remaining_columns_order(ratings, exclude={*ENTITY_KEY, "imdbRating", "imdbVotes"})
-    return lead + rest
+    lineage = [greatest_first("_sourceFile")] if "_sourceFile" in ratings.columns else []
+    return lead + rest + lineage
 
 
 def best_ratings(silver_ratings: DataFrame) -> DataFrame:

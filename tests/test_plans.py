@@ -74,3 +74,13 @@ def test_gold_keys_are_the_distinct_catalog_movie_keys(spark):
     assert gold.count() == gold.select("title", "releaseYear").distinct().count()
     assert sorted(map(tuple, gold.select("title", "releaseYear").distinct().collect()), key=repr) == \
         sorted(map(tuple, movies.distinct().collect()), key=repr)
+
+
+def test_sql_reports_over_the_movies_view(spark):
+    from marquee.plans import reports
+
+    gold = jobs.gold_movies(spark, data_dir("odd"))
+    for query, build in ((reports.TITLES_PER_YEAR_QUERY, reports.titles_per_year),
+                         (reports.TOP_DIRECTORS_QUERY, reports.top_directors),
+                         (reports.TOP_CERTIFICATIONS_QUERY, reports.top_certifications)):
+        assert reports.report_sql(spark, gold, query).collect() == build(gold).collect()

@@ -352,3 +352,13 @@ def test_preview_limit(spark, folder, gold):
     assert len(got) == min(10, len(gold)) and len(set(keys)) == len(keys)
     gold_keys = {(g["title"], g["releaseYear"]) for g in gold}
     assert set(keys) <= gold_keys
+
+
+def test_best_rows_per_file(spark, folder, silver_rat, best):
+    rows = Counter(r["_sourceFile"] for r in silver_rat)
+    keys = defaultdict(set)
+    for r in silver_rat:
+        keys[r["_sourceFile"]].add((r["title"], r["releaseYear"]))
+    supplied = Counter(b["_sourceFile"] for b in best)
+    got = {r["sourceFile"]: (r["rows"], r["keys"], r["bestRows"]) for r in jobs.best_rows_per_file(spark, folder).collect()}
+    assert got == {f: (n, len(keys[f]), supplied[f]) for f, n in rows.items()}
