@@ -47,6 +47,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it has fewer splits than
+    cores.
+
+    A table stored as a few unsplittable units (one Parquet row group, say)
+    would otherwise run all of its per-row parsing in a few tasks.  A scan
+    with at least as many splits as cores is returned unchanged, so large
+    tables never pay this round-robin shuffle.  Apply it after the filters
+    meant for the scan: Spark does not push filters through a repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    return df.repartition(cores) if splits < cores else df
+
+
 def in_year_folders(path: Column, feed: str, first_year: int, last_year: int) -> Column:
     """True for paths under ``<feed>/YYYY/`` with YYYY in the inclusive range.
 
@@ -74,7 +89,7 @@ def as_bronze(df: DataFrame, source_col: str = "source_file", drop: tuple[str, .
 
 def bronze_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog feed as the bronze catalog table holds it."""
-    return as_bronze(read_table(spark, data_dir, CATALOG))
+    return as_bronze(spread_thin_scan(read_table(spark, data_dir, CATALOG)))
 
 
 def bronze_ratings(
@@ -90,12 +105,12 @@ def bronze_ratings(
     raw = read_table(spark, data_dir, RATINGS)
     if last_year is not None:
         raw = raw.where(in_year_folders(F.col("source_file"), "ratings", first_year, last_year))
-    return as_bronze(raw, drop=() if keep_row_no else ("row_no",))
+    return as_bronze(spread_thin_scan(raw), drop=() if keep_row_no else ("row_no",))
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog change feed, raw."""
-    return read_table(spark, data_dir, CATALOG_CHANGES)
+    return spread_thin_scan(read_table(spark, data_dir, CATALOG_CHANGES))
 
 
 def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
