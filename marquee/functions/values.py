@@ -53,6 +53,15 @@ def parse_int_sql(e: str) -> str:
     return f"try_cast(regexp_extract({t}, '^([+-]?[0-9]+)([.][0-9]+)?$', 1) AS INT)"
 
 
+def leading_minutes_sql(e: str) -> str:
+    return f"try_cast(nullif(regexp_extract({e}, '([0-9]+)', 1), '') AS INT)"
+
+
+def added_date_sql(e: str) -> str:
+    return (f"CASE WHEN {e} RLIKE '^[A-Z][a-z]+ [1-9][0-9]?, [0-9]{{4}}$' "
+            f"THEN try_to_date({e}, '{ADDED_DATE_FORMAT}') END")
+
+
 def parse_double_sql(e: str) -> str:
     t = trim_spaces_sql(e)
     number = "^([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?)$"

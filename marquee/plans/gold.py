@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.values import leading_minutes
+from marquee.functions.values import leading_minutes, leading_minutes_sql
 from marquee.operators.schema import ensure_columns
 from marquee.operators.survivorship import greatest_first, keep_first, remaining_columns_order
 from marquee.plans.silver import ENTITY_KEY
@@ -59,7 +59,7 @@ def catalog_movies(silver_catalog: DataFrame) -> DataFrame:
     if "imdbScore" in df.columns:
         order.append(greatest_first("imdbScore"))
     if "duration" in df.columns:
-        order.append(leading_minutes(F.col("duration")).desc_nulls_last())
+        order.append(f"{leading_minutes_sql('duration')} DESC NULLS LAST")
     if "showId" in df.columns:
         order.append(greatest_first("showId"))
     return keep_first(df, ENTITY_KEY, order)

@@ -10,8 +10,6 @@ reaches the Parquet scan as pushed filters.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,14 +60,15 @@ def spread_thin_scan(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if splits < cores else df
 
 
-def in_year_folders(path: Column, feed: str, first_year: int, last_year: int) -> Column:
+def in_year_folders(path: str, feed: str, first_year: int, last_year: int) -> Column:
     """True for paths under ``<feed>/YYYY/`` with YYYY in the inclusive range.
 
-    Written as an OR of prefixes so Parquet row groups can be skipped by
-    their min/max statistics on the path column.
+    Written as an OR of prefix patterns, which Spark turns into
+    ``StartsWith`` filters pushed to Parquet, so row groups can be skipped
+    by their min/max statistics on the path column.
     """
-    prefixes = [path.startswith(f"{feed}/{y}/") for y in range(first_year, last_year + 1)]
-    return reduce(lambda a, b: a | b, prefixes, F.lit(False))
+    terms = [f"{quoted(path)} LIKE '{feed}/{y}/%'" for y in range(first_year, last_year + 1)]
+    return F.expr(" OR ".join(terms) if terms else "false")
 
 
 def as_bronze(df: DataFrame, source_col: str = "source_file", drop: tuple[str, ...] = ()) -> DataFrame:
@@ -104,7 +103,7 @@ def bronze_ratings(
     record number as ``rowNo`` for audits."""
     raw = read_table(spark, data_dir, RATINGS)
     if last_year is not None:
-        raw = raw.where(in_year_folders(F.col("source_file"), "ratings", first_year, last_year))
+        raw = raw.where(in_year_folders("source_file", "ratings", first_year, last_year))
     return as_bronze(spread_thin_scan(raw), drop=() if keep_row_no else ("row_no",))
 
 
