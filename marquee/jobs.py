@@ -11,7 +11,6 @@ a job can run on its own.  Jobs that store tables live in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.operators.tables import Warehouse
 from marquee.plans import approx, audits, changes, matching, reports, runs
