@@ -53,6 +53,16 @@ def parse_int_sql(e: str) -> str:
     return f"try_cast(regexp_extract({t}, '^([+-]?[0-9]+)([.][0-9]+)?$', 1) AS INT)"
 
 
+def int_parse_failed_sql(e: str) -> str:
+    t = trim_spaces_sql(e)
+    return f"({t} IS NOT NULL AND {t} <> '' AND {parse_int_sql(e)} IS NULL)"
+
+
+def double_parse_failed_sql(e: str) -> str:
+    t = trim_spaces_sql(e)
+    return f"({t} IS NOT NULL AND {t} <> '' AND {parse_double_sql(e)} IS NULL)"
+
+
 def leading_minutes_sql(e: str) -> str:
     return f"try_cast(nullif(regexp_extract({e}, '([0-9]+)', 1), '') AS INT)"
 
