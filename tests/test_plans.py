@@ -84,3 +84,23 @@ def test_sql_reports_over_the_movies_view(spark):
                          (reports.TOP_DIRECTORS_QUERY, reports.top_directors),
                          (reports.TOP_CERTIFICATIONS_QUERY, reports.top_certifications)):
         assert reports.report_sql(spark, gold, query).collect() == build(gold).collect()
+
+
+def test_survivors_ignore_input_order(spark):
+    from marquee.plans.gold import best_ratings
+    from marquee.plans.silver import clean_catalog, clean_ratings
+    from marquee.sources import feeds
+
+    folder = data_dir("odd")
+
+    def bag(df):
+        return sorted(map(repr, df.collect()))
+
+    cat = feeds.bronze_catalog(spark, folder)
+    rat = feeds.bronze_ratings(spark, folder)
+    shuffled_cat = cat.orderBy(F.rand(7)).repartition(5)
+    shuffled_rat = rat.orderBy(F.rand(11)).repartition(3)
+    assert bag(clean_catalog(cat)) == bag(clean_catalog(shuffled_cat))
+    assert bag(best_ratings(clean_ratings(rat))) == bag(best_ratings(clean_ratings(shuffled_rat)))
+    assert bag(conform_movies(clean_catalog(cat), clean_ratings(rat))) == \
+        bag(conform_movies(clean_catalog(shuffled_cat), clean_ratings(shuffled_rat)))
