@@ -362,3 +362,17 @@ def test_best_rows_per_file(spark, folder, silver_rat, best):
     supplied = Counter(b["_sourceFile"] for b in best)
     got = {r["sourceFile"]: (r["rows"], r["keys"], r["bestRows"]) for r in jobs.best_rows_per_file(spark, folder).collect()}
     assert got == {f: (n, len(keys[f]), supplied[f]) for f, n in rows.items()}
+
+
+def test_identity_clusters_on_a_long_chain(spark):
+    from marquee.plans.matching import director_identity_clusters
+
+    # Made-up links forming one chain: id i shares a name with id i + 1.
+    n = 40
+    rows = []
+    for i in range(1, n + 1):
+        rows.append((str(i), f"name {i}"))
+        rows.append((str(i), f"name {i + 1}"))
+    df = spark.createDataFrame(rows, "directorPersonId string, directorName string")
+    got = {tuple(r) for r in director_identity_clusters(df).collect()}
+    assert got == {(i, 1, 2, n) for i in range(1, n + 1)}
