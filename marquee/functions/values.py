@@ -144,8 +144,9 @@ def first_listed_name(c: Column | str) -> Column:
 
 
 def list_items(c: Column | str) -> Column:
-    """Distinct non-empty items of a comma list, each trimmed of white space."""
-    items = F.transform(F.split(_c(c), ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
+    """Distinct non-empty items of a comma list, each trimmed of white space
+    (Unicode white space, no-break spaces included)."""
+    items = F.transform(F.split(_c(c), ","), lambda x: F.regexp_replace(x, r"(?U)^\s+|\s+$", ""))
     return F.array_distinct(F.filter(items, lambda x: x != F.lit("")))
 
 
