@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.values import leading_minutes, leading_minutes_sql
+from marquee.functions.values import leading_minutes_sql, quoted
 from marquee.operators.schema import ensure_columns
 from marquee.operators.survivorship import greatest_first, keep_first, remaining_columns_order
 from marquee.plans.silver import ENTITY_KEY
@@ -70,51 +70,45 @@ def enrich(movies: DataFrame, best: DataFrame) -> DataFrame:
     non-NULL releaseYear.  Best-row columns arrive prefixed with ``_best_``,
     plus ``_matched``.  Ratings-only titles drop out; movies never multiply
     because both sides are unique on the key."""
-    right = best.select(
-        *[F.col(k) for k in ENTITY_KEY],
-        *[F.col(f"`{c}`").alias(BEST + c) for c in best.columns if c not in ENTITY_KEY],
-        F.lit(True).alias("_matched"),
+    right = best.selectExpr(
+        *[quoted(k) for k in ENTITY_KEY],
+        *[f"{quoted(c)} AS {quoted(BEST + c)}" for c in best.columns if c not in ENTITY_KEY],
+        "true AS _matched",
     )
     joined = movies.join(right, on=ENTITY_KEY, how="left")
-    return joined.withColumn("_matched", F.coalesce(F.col("_matched"), F.lit(False)))
+    return joined.selectExpr(*[quoted(c) for c in joined.columns if c != "_matched"],
+                             "coalesce(_matched, false) AS _matched")
 
 
-def _resolved(enriched: DataFrame, ratings_cols: set[str], fallback: str) -> dict:
+def _resolved(enriched: DataFrame, ratings_cols: set[str], fallback: str) -> dict[str, str]:
+    """SQL for the five derived gold columns."""
     def b(c):
-        return F.col(BEST + c)
-
-    def has(c):
-        return c in enriched.columns
+        return quoted(BEST + c)
 
     def cat(c):
-        return F.col(c) if has(c) else F.lit(None)
+        return quoted(c) if c in enriched.columns else "NULL"
 
+    minutes = leading_minutes_sql(quoted("duration")) if "duration" in enriched.columns else "NULL"
     out = {}
     if fallback == "row":
-        out["director"] = F.coalesce(b("directorName"), b("primaryDirector"), cat("primaryDirector"))
-        out["ageCertification"] = F.coalesce(cat("rating"), b("ageCertification"))
-        minutes = leading_minutes(F.col("duration")) if has("duration") else F.lit(None)
-        out["runtimeMinutes"] = F.coalesce(b("runtimeMinutes"), minutes)
+        out["director"] = f"coalesce({b('directorName')}, {b('primaryDirector')}, {cat('primaryDirector')})"
+        out["ageCertification"] = f"coalesce({cat('rating')}, {b('ageCertification')})"
+        out["runtimeMinutes"] = f"coalesce({b('runtimeMinutes')}, {minutes})"
     else:
         if {"directorPersonId", "directorName"} <= ratings_cols:
             out["director"] = b("directorName")
         else:
-            out["director"] = F.coalesce(b("primaryDirector"), cat("primaryDirector"))
-        if has("rating"):
-            out["ageCertification"] = F.col("rating")
-        else:
-            out["ageCertification"] = b("ageCertification")
+            out["director"] = f"coalesce({b('primaryDirector')}, {cat('primaryDirector')})"
+        out["ageCertification"] = cat("rating") if "rating" in enriched.columns else b("ageCertification")
         if "runtimeMinutes" in ratings_cols:
             out["runtimeMinutes"] = b("runtimeMinutes")
-        elif has("duration"):
-            out["runtimeMinutes"] = leading_minutes(F.col("duration"))
         else:
-            out["runtimeMinutes"] = F.lit(None)
-    out["imdbRating"] = F.coalesce(b("imdbRating"), cat("imdbScore"))
-    out["imdbVotes"] = F.coalesce(b("imdbVotes"), cat("imdbVotes"))
-    types = {"director": "string", "ageCertification": "string", "runtimeMinutes": "int",
-             "imdbRating": "double", "imdbVotes": "int"}
-    return {k: v.cast(types[k]) for k, v in out.items()}
+            out["runtimeMinutes"] = minutes
+    out["imdbRating"] = f"coalesce({b('imdbRating')}, {cat('imdbScore')})"
+    out["imdbVotes"] = f"coalesce({b('imdbVotes')}, {cat('imdbVotes')})"
+    types = {"director": "STRING", "ageCertification": "STRING", "runtimeMinutes": "INT",
+             "imdbRating": "DOUBLE", "imdbVotes": "INT"}
+    return {k: f"CAST({v} AS {types[k]})" for k, v in out.items()}
 
 
 def conform_movies(silver_catalog: DataFrame, silver_ratings: DataFrame,
@@ -139,11 +133,10 @@ def conform_movies(silver_catalog: DataFrame, silver_ratings: DataFrame,
     ratings_cols = set(silver_ratings.columns)
     enriched = enrich(catalog_movies(silver_catalog), best_ratings(ratings))
     resolved = _resolved(enriched, ratings_cols, fallback)
-    base = [c for c in enriched.columns
-            if not c.startswith("_") and c not in RESOLVED and c != "imdbScore"]
+    base = {c: quoted(c) for c in enriched.columns
+            if not c.startswith("_") and c not in RESOLVED and c != "imdbScore"}
     helpers = [c for c in enriched.columns if c.startswith(BEST) or c == "_matched"] if keep_best else []
-    out = enriched.select(*[F.col(f"`{c}`") for c in base],
-                          *[v.alias(k) for k, v in resolved.items()],
-                          *[F.col(f"`{c}`") for c in helpers])
-    lead = [c for c in GOLD_COLUMNS if c in out.columns]
-    return out.select(*lead, *[c for c in out.columns if c not in lead])
+    exprs = {**base, **resolved}
+    lead = [c for c in GOLD_COLUMNS if c in exprs]
+    ordered = lead + [c for c in exprs if c not in lead]
+    return enriched.selectExpr(*[f"{exprs[c]} AS {quoted(c)}" for c in ordered], *[quoted(c) for c in helpers])
