@@ -33,10 +33,6 @@ def find_column(df: DataFrame, name: str) -> str | None:
     return None
 
 
-def has_column(df: DataFrame, name: str) -> bool:
-    return find_column(df, name) is not None
-
-
 def conform_synonyms(df: DataFrame, synonyms: dict[str, list[str]]) -> DataFrame:
     """Replace each group of synonym columns by its canonical column.
 
