@@ -91,3 +91,20 @@ def test_year_folders_strict_and_skipping(spark, tmp_path):
     got = {(r["title"], r["year"], r["startYear"], r["rating"], r["averageRating"]) for r in rows.collect()}
     assert got == {("Alpha", "2010", None, "8.0", None), ('Beta "B"', "2010", None, None, None),
                    ("Gamma\nTwo", None, "2012", None, "7")}
+
+
+def test_single_line_reading_splits_and_keeps_rows(spark, tmp_path):
+    from marquee.sources.csv_files import read_csv_feed
+
+    # A made-up single-line CSV file, larger than the split size set below.
+    lines = ["title,year"] + [f"t{i},{2000 + i % 20}" for i in range(20000)]
+    (tmp_path / "big.csv").write_text("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+        df = read_csv_feed(spark, [str(tmp_path / "big.csv")], multi_line=False)
+        assert df.rdd.getNumPartitions() > 1
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 20000 and {r["title"] for r in rows} == {f"t{i}" for i in range(20000)}
