@@ -4,8 +4,10 @@ Each function takes a Spark session and the folder holding the Parquet feed
 tables (``catalog_titles``, ``rating_rows``, ``feed_files``,
 ``catalog_updates``) and returns a DataFrame; nothing is collected.  The
 silver and gold layers are rebuilt inside each plan from the raw feeds, so
-a job can run on its own.  Jobs that store tables live in
-:mod:`marquee.plans.runs` and :mod:`marquee.plans.changes`.
+a job can run on its own.  The change and sink jobs store their tables in a
+fresh folder under the session's ``spark.checkpoint.dir``; the building
+blocks they use, and the CSV-to-tables runs, live in
+:mod:`marquee.plans.changes` and :mod:`marquee.plans.runs`.
 """
 
 from __future__ import annotations

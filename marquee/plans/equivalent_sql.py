@@ -38,10 +38,6 @@ def _minutes(c: str) -> str:
     return f"TRY_CAST(nullif(regexp_extract({c}, '([0-9]+)', 1), '') AS INTEGER)"
 
 
-_CATALOG_TEXT = ["show_id", "type", "title", "director", "cast", "country", "date_added",
-                 "release_year", "rating", "duration", "listed_in", "description",
-                 "imdb_score", "imdb_votes"]
-
 SILVER_CATALOG_SQL = f"""
 WITH t AS (
   SELECT {_blank_trim('show_id')} AS showId, {_blank_trim('type')} AS type,
