@@ -355,3 +355,82 @@ SILVER_CATALOG_RECENT_SQL = SILVER_CATALOG_SQL.replace(
     "ORDER BY director DESC NULLS LAST, dateAdded DESC NULLS LAST, showId DESC NULLS LAST",
     "ORDER BY director IS NULL, CASE WHEN regexp_full_match(dateAdded, '[A-Z][a-z]+ [1-9][0-9]?, [0-9]{4}') "
     "THEN try_strptime(dateAdded, '%B %d, %Y') END DESC NULLS LAST, showId DESC NULLS LAST")
+
+_BEST_ORDER = ("imdbRating DESC NULLS LAST, imdbVotes DESC NULLS LAST, ageCertification DESC NULLS LAST, "
+               "director DESC NULLS LAST, directorName DESC NULLS LAST, directorPersonId DESC NULLS LAST, "
+               "directors DESC NULLS LAST, fileYear DESC NULLS LAST, primaryDirector DESC NULLS LAST, "
+               "runtimeMinutes DESC NULLS LAST")
+
+_GOLD_WITH_BEST = _gold("b.directorName", "m.rating", "b.runtimeMinutes",
+                        ", b.title IS NOT NULL AS matched, b.ageCertification AS bestCert, "
+                        "b.runtimeMinutes AS bestRuntime")
+
+TITLES_ADDED_PER_MONTH_SQL = f"""
+SELECT date_trunc('month', d)::DATE AS month, type, count(*) AS titles
+FROM (SELECT CASE WHEN regexp_full_match(dateAdded, '[A-Z][a-z]+ [1-9][0-9]?, [0-9]{{4}}')
+                  THEN try_strptime(dateAdded, '%B %d, %Y')::DATE END AS d, type
+      FROM ({SILVER_CATALOG_SQL}))
+WHERE d IS NOT NULL
+GROUP BY 1, 2
+"""
+
+MOVIES_WITHOUT_RATINGS_SQL = f"""
+WITH g AS ({_GOLD_WITH_BEST})
+SELECT title, releaseYear, showId, primaryDirector,
+       title IN (SELECT title FROM ({SILVER_RATINGS_SQL})) AS ratingsTitleExists
+FROM g WHERE NOT matched
+"""
+
+CERTIFICATE_CONFLICTS_SQL = f"""
+SELECT title, releaseYear, showId, rating AS catalogCertificate, bestCert AS ratingsCertificate
+FROM ({_GOLD_WITH_BEST})
+WHERE matched AND rating IS NOT NULL AND rating <> '' AND bestCert IS NOT NULL AND bestCert <> ''
+  AND upper(rating) <> upper(bestCert)
+"""
+
+RUNTIME_CONFLICTS_SQL = f"""
+SELECT title, releaseYear, showId, cm AS catalogMinutes, bestRuntime AS ratingsMinutes,
+       bestRuntime - cm AS difference
+FROM (SELECT *, {_minutes('duration')} AS cm FROM ({_GOLD_WITH_BEST}))
+WHERE matched AND cm IS NOT NULL AND bestRuntime IS NOT NULL AND abs(cm - bestRuntime) > 10
+"""
+
+BUSIEST_RATING_KEYS_SQL = f"""
+WITH sr AS ({SILVER_RATINGS_SQL}),
+k AS (SELECT title, releaseYear, count(*) AS "rows", count(DISTINCT _sourceFile) AS files
+      FROM sr GROUP BY title, releaseYear)
+SELECT (row_number() OVER (ORDER BY "rows" DESC, title ASC, releaseYear ASC))::INTEGER AS rank,
+       title, releaseYear, "rows", files, "rows" / (SELECT count(*) FROM sr) AS shareOfRows
+FROM k ORDER BY rank LIMIT 20
+"""
+
+MISSING_YEAR_FOLDERS_SQL = """
+SELECT y::INTEGER AS year FROM generate_series(2005, 2026) AS t(y)
+WHERE y NOT IN (SELECT CAST(regexp_extract(file_path, '(?:^|/)ratings/([0-9]{4})/', 1) AS INTEGER)
+                FROM feed_files
+                WHERE feed = 'ratings' AND regexp_matches(file_path, '(?:^|/)ratings/[0-9]{4}/'))
+ORDER BY year
+"""
+
+BEST_ROWS_PER_FILE_SQL = f"""
+WITH sr AS ({SILVER_RATINGS_SQL}),
+best AS (SELECT * FROM sr QUALIFY row_number() OVER (
+           PARTITION BY title, releaseYear ORDER BY {_BEST_ORDER}, _sourceFile DESC NULLS LAST) = 1),
+d AS (SELECT _sourceFile, count(*) AS "rows", count(DISTINCT (title, releaseYear)) AS keys
+      FROM sr GROUP BY _sourceFile),
+s AS (SELECT _sourceFile, count(*) AS bestRows FROM best GROUP BY _sourceFile)
+SELECT d._sourceFile AS sourceFile, "rows", keys, coalesce(bestRows, 0) AS bestRows,
+       coalesce(bestRows, 0) / keys AS bestShare
+FROM d LEFT JOIN s ON s._sourceFile = d._sourceFile
+"""
+
+TITLE_RATING_HISTORY_SQL = f"""
+WITH sr AS ({SILVER_RATINGS_SQL}),
+g AS (SELECT title, releaseYear, fileYear, imdbRating, imdbVotes,
+             count(*) OVER (PARTITION BY title, releaseYear, fileYear) AS "rows",
+             row_number() OVER (PARTITION BY title, releaseYear, fileYear ORDER BY {_BEST_ORDER}) AS rn
+      FROM sr WHERE fileYear IS NOT NULL)
+SELECT title, releaseYear, fileYear, "rows", imdbRating, imdbVotes,
+       lag(imdbRating) OVER (PARTITION BY title, releaseYear ORDER BY fileYear) AS prevRating
+FROM g WHERE rn = 1
+"""

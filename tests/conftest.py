@@ -6,6 +6,7 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -70,6 +71,8 @@ def _norm(v):
         return round(v, 9)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 

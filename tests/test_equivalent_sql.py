@@ -36,6 +36,14 @@ CASES = [
     ("change_batch_summary", sql.CHANGE_BATCH_SUMMARY_SQL, False),
     ("ratings_file_profile", sql.RATINGS_FILE_PROFILE_SQL, False),
     ("silver_catalog_recent", sql.SILVER_CATALOG_RECENT_SQL, False),
+    ("titles_added_per_month", sql.TITLES_ADDED_PER_MONTH_SQL, False),
+    ("movies_without_ratings", sql.MOVIES_WITHOUT_RATINGS_SQL, False),
+    ("certificate_conflicts", sql.CERTIFICATE_CONFLICTS_SQL, False),
+    ("runtime_conflicts", sql.RUNTIME_CONFLICTS_SQL, False),
+    ("busiest_rating_keys", sql.BUSIEST_RATING_KEYS_SQL, True),
+    ("missing_year_folders", sql.MISSING_YEAR_FOLDERS_SQL, True),
+    ("best_rows_per_file", sql.BEST_ROWS_PER_FILE_SQL, False),
+    ("title_rating_history", sql.TITLE_RATING_HISTORY_SQL, False),
 ]
 
 
