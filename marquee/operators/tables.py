@@ -67,10 +67,12 @@ def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> Struc
 
 def register(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
              schema: StructType | None = None) -> None:
-    """(Re)register ``name`` as an external table over ``path``."""
+    """(Re)register ``name`` as an external table over ``path``.  A missing
+    database is created beside the table's folder, never in a default
+    warehouse folder."""
     database = name.split(".")[0] if "." in name else None
     if database:
-        ensure_database(spark, database)
+        ensure_database(spark, database, path.rstrip("/").rsplit("/", 1)[0])
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     if schema is None:
         spark.catalog.createTable(name, path=path, source=fmt)
