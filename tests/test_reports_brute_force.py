@@ -376,3 +376,20 @@ def test_identity_clusters_on_a_long_chain(spark):
     df = spark.createDataFrame(rows, "directorPersonId string, directorName string")
     got = {tuple(r) for r in director_identity_clusters(df).collect()}
     assert got == {(i, 1, 2, n) for i in range(1, n + 1)}
+
+
+def test_approx_median_rating_rank_error(spark, folder, silver_rat):
+    groups = defaultdict(list)
+    for r in silver_rat:
+        if number(r["imdbRating"]):
+            groups[r["fileYear"]].append(r["imdbRating"])
+    got = {r["fileYear"]: (r["n"], r["medianRating"]) for r in
+           jobs.approx_median_rating_per_file_year(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for year, vals in groups.items():
+        vals.sort()
+        n, median = got[year]
+        assert n == len(vals) and median in vals
+        lo, hi = vals.index(median) + 1, len(vals) - vals[::-1].index(median)
+        target = 0.5 * n
+        assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
