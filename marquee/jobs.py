@@ -60,126 +60,156 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports ---
 
 def titles_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold movies per release year, the NULL year as its own first row."""
     return reports.titles_per_year(gold_movies(spark, data_dir))
 
 
 def top_directors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 directors with the most gold movies."""
     return reports.top_directors(gold_movies(spark, data_dir))
 
 
 def top_certifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 most common age certificates among gold movies."""
     return reports.top_certifications(gold_movies(spark, data_dir))
 
 
 def titles_per_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies per known release year, the change against the previous year, and a running total."""
     return reports.titles_per_year_growth(gold_movies(spark, data_dir))
 
 
 def director_filmography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per director (row fallbacks): movies, rated movies, mean rating, total votes, first and last year."""
     return reports.director_filmography(gold_row_fallback(spark, data_dir))
 
 
 def certification_mix_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies per (release year, certificate) and their share of the year."""
     return reports.certification_mix_per_year(gold_movies(spark, data_dir))
 
 
 def runtime_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies per ten-minute runtime bucket (row fallbacks)."""
     return reports.runtime_distribution(gold_row_fallback(spark, data_dir))
 
 
 def decade_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings and runtimes per release decade (row fallbacks)."""
     return reports.decade_rating_summary(gold_row_fallback(spark, data_dir))
 
 
 def best_rated_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best-rated movies of each release year."""
     return reports.best_rated_per_year(gold_movies(spark, data_dir))
 
 
 def top_rated_directors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directors with at least three rated movies, by mean rating."""
     return reports.top_rated_directors(gold_row_fallback(spark, data_dir))
 
 
 def cast_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies per cast member and the director they share most movies with."""
     return reports.cast_member_counts(gold_row_fallback(spark, data_dir))
 
 
 def titles_added_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog titles added per calendar month and type."""
     return reports.titles_added_per_month(silver_catalog(spark, data_dir))
 
 
 def country_title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog titles per production country and type."""
     return reports.country_title_counts(silver_catalog(spark, data_dir))
 
 
 def genre_title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog titles per genre, how many are movies, and their mean score."""
     return reports.genre_title_counts(silver_catalog(spark, data_dir))
 
 
 def codirector_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often two directors are credited together on catalog titles."""
     return reports.codirector_pairs(silver_catalog(spark, data_dir))
 
 
 def type_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw catalog type values and whether the movie filter keeps them."""
     return reports.type_value_profile(silver_catalog(spark, data_dir))
 
 
 def rating_trend_by_file_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings volume and mean score per yearly file set."""
     return reports.rating_trend_by_file_year(silver_ratings(spark, data_dir))
 
 
 def late_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and titles per (file year, years since release)."""
     return reports.late_listing_rows(silver_ratings(spark, data_dir))
 
 
 def busiest_rating_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 (title, releaseYear) keys with the most ratings rows."""
     return reports.busiest_rating_keys(silver_ratings(spark, data_dir))
 
 
 def best_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ratings file: rows, keys, and keys for which it supplies the best row."""
     ratings = silver_ratings(spark, data_dir)
     return reports.best_rows_per_file(ratings, best_ratings(ratings))
 
 
 def preview_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten rows of the gold table."""
     return reports.preview(gold_movies(spark, data_dir), 10)
 
 
 def ratings_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release year: gold movies and how many found a ratings row."""
     return reports.ratings_match_rate(_enriched(spark, data_dir))
 
 
 def movies_without_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold movies without a ratings row, flagging titles the ratings know."""
     return reports.movies_without_ratings(_enriched(spark, data_dir), silver_ratings(spark, data_dir))
 
 
 def certificate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched movies whose catalog and ratings certificates disagree."""
     return reports.certificate_conflicts(_enriched(spark, data_dir))
 
 
 def runtime_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched movies whose catalog and ratings runtimes differ by over ten minutes."""
     return reports.runtime_conflicts(_enriched(spark, data_dir))
 
 
 # ----------------------------------------------------------------- audits ---
 
 def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows the cleaning drops or damages, with their reason."""
     return audits.catalog_rejects(feeds.bronze_catalog(spark, data_dir))
 
 
 def ratings_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings rows the cleaning drops or cannot parse, one row per reason."""
     return audits.ratings_rejects(feeds.bronze_ratings(spark, data_dir, keep_row_no=True))
 
 
 def parse_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and typed field: values present and values that fail to parse."""
     return audits.parse_failure_profile(
         feeds.bronze_catalog(spark, data_dir), feeds.bronze_ratings(spark, data_dir, last_year=None))
 
 
 def key_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog keys held by several records and the survivor the dedupe keeps."""
     return audits.key_collision_audit(feeds.bronze_catalog(spark, data_dir))
 
 
 def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records delivered more than once in the raw feeds, and whether copies agree."""
     return audits.duplicate_row_report(
         feeds.read_table(spark, data_dir, feeds.CATALOG),
         feeds.read_table(spark, data_dir, feeds.RATINGS),
@@ -188,27 +218,33 @@ def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ratings year folder: each header layout and its file count."""
     return audits.header_drift_report(feeds.feed_files(spark, data_dir))
 
 
 def header_name_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw header name with its bronze and silver column."""
     return audits.header_name_mapping(feeds.feed_files(spark, data_dir))
 
 
 def missing_year_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years of 2005-2026 without a ratings folder."""
     return audits.missing_year_folders(spark, feeds.feed_files(spark, data_dir), 2005, 2026)
 
 
 def ratings_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered ratings file: records, usable rows, titles, layout and lateness."""
     return audits.ratings_file_profile(
         feeds.feed_files(spark, data_dir), feeds.bronze_ratings(spark, data_dir, last_year=None))
 
 
 def earliest_director(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (title, releaseYear): the credited director with the lowest person id."""
     return audits.earliest_director(silver_ratings(spark, data_dir))
 
 
 def change_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per change batch: changes, repeats, new and changed shows, late changes."""
     return audits.change_batch_summary(
         feeds.catalog_changes(spark, data_dir), feeds.read_table(spark, data_dir, feeds.CATALOG))
 
@@ -216,22 +252,27 @@ def change_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- matching ---
 
 def title_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title spellings that differ only in case, Unicode form or white space."""
     return matching.title_variant_groups(silver_catalog(spark, data_dir), silver_ratings(spark, data_dir))
 
 
 def unmatched_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best ratings rows that match no gold movie, flagging near matches."""
     return matching.unmatched_ratings(best_ratings(silver_ratings(spark, data_dir)), gold_movies(spark, data_dir))
 
 
 def title_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog movies within one edit and one year of ratings rows the join drops."""
     return matching.title_fuzzy_match(best_ratings(silver_ratings(spark, data_dir)), gold_movies(spark, data_dir))
 
 
 def director_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Director person ids grouped by shared name spellings."""
     return matching.director_identity_clusters(silver_ratings(spark, data_dir))
 
 
 def title_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A title's best score per ratings file year and at the previous file year."""
     return matching.title_rating_history(silver_ratings(spark, data_dir))
 
 
@@ -310,18 +351,22 @@ def sink_append_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- approx ---
 
 def approx_distinct_titles_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct titles per release year."""
     return approx.distinct_titles_per_year(silver_catalog(spark, data_dir))
 
 
 def approx_top_directors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heaviest ratings directors with approximate counts."""
     return approx.top_directors(silver_ratings(spark, data_dir))
 
 
 def approx_vote_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile votes per certificate."""
     return approx.vote_quantiles(silver_ratings(spark, data_dir))
 
 
 def approx_median_rating_per_file_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median score per ratings file year."""
     return approx.median_rating_per_file_year(silver_ratings(spark, data_dir))
 
 
