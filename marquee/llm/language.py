@@ -53,15 +53,15 @@ def presence(texts: list[str]) -> np.ndarray:
 
 
 def fit_language(
-    labelled: DataFrame, label: str = "lang", per_language: int = 400, landmarks: int = 48, max_chars: int = 20_000,
+    documents: DataFrame, label: str = "lang", per_language: int = 400, landmarks: int = 48, max_chars: int = 20_000,
     ridge: float = 0.1,
 ) -> LanguageModel:
-    """Learn the languages of labelled rows (text, and a language label).
+    """Learn the languages of documents (doc_id, text, and a language label).
 
     At most per_language rows of each language are used, none over max_chars
     characters; the first landmarks of them are that language's landmarks.
     """
-    sample = [(t, v) for t, v in labelled_sample(labelled, label, per_language, max_chars) if has_letter(t)]
+    sample = [(t, v) for t, v in labelled_sample(documents, documents, label, per_language, max_chars) if has_letter(t)]
     languages = sorted({v for _, v in sample})
     if not languages:
         return LanguageModel([], np.zeros((0, FLAGS), np.float32), np.zeros((0, 0), np.float32), 1.0)

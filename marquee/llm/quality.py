@@ -48,27 +48,28 @@ class Sizes:
         self.compressors = [compressor(good), compressor(bad), compressor(None)]
 
     def features(self, texts: Iterable[str | None]) -> np.ndarray:
-        """Per text: (bad - good) / (bad + good), and plain size / length."""
+        """Per text: (bad - good) / (bad + good), and log(plain size / length)."""
         rows = []
         for text in texts:
             data = (text or "").encode("utf-8", "replace")
             windows = [data[i : i + WINDOW] for i in range(0, len(data), WINDOW)]
             good, bad, plain = (sum(len(c.compress(w)) for w in windows) for c in self.compressors)
-            rows.append(((bad - good) / (bad + good), plain / len(data)) if data else (0.0, 0.0))
+            rows.append(((bad - good) / (bad + good), np.log(plain / len(data))) if data else (0.0, 0.0))
         return np.array(rows, dtype=float).reshape(-1, 2)
 
 
 def fit_quality(
-    labelled: DataFrame, label: str = "quality", per_label: int = 3000, max_chars: int = 20_000,
+    documents: DataFrame, labels: DataFrame, label: str = "quality", per_label: int = 3000, max_chars: int = 20_000,
     dictionary_bytes: int = 64 * 1024,
 ) -> QualityModel:
-    """Learn from labelled rows (text, and label 1 for good or 0 for bad).
+    """Learn from documents (doc_id, text) that labels (doc_id, label) marks 1
+    for good or 0 for bad.
 
     At most per_label rows of each label are used, none over max_chars
     characters.  Two thirds of them train the dictionaries and the rest the
     calibration, so the calibration sees texts the dictionaries have not.
     """
-    sample = labelled_sample(labelled, label, per_label, max_chars)
+    sample = labelled_sample(documents, labels, label, per_label, max_chars)
     train = {y: [t for i, (t, v) in enumerate(sample) if v == y and i % 3] for y in (0, 1)}
     good, bad = (_dictionary(train[y], dictionary_bytes) for y in (1, 0))
     rest = [(t, v) for i, (t, v) in enumerate(sample) if i % 3 == 0]
@@ -118,8 +119,8 @@ def score_quality(documents: DataFrame, model: QualityModel, keep: list[str]) ->
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learnt from three quarters of the labels."""
     documents = table(spark, folder, "documents").withColumn("held_out", held_out())
-    labels = table(spark, folder, "labels").select("doc_id", "quality")
-    model = fit_quality(documents.where("NOT held_out").join(labels, "doc_id"))
+    labels = table(spark, folder, "labels").where(~held_out())
+    model = fit_quality(documents, labels)
     return score_quality(documents, model, ["doc_id", "held_out"]).withColumn(
         "predicted", (F.col("score") >= GOOD_SCORE).cast("int")
     )

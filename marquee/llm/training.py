@@ -7,24 +7,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(labelled: DataFrame, label: str, per_label: int, max_chars: int) -> list[tuple[str, object]]:
-    """Up to per_label (text, label) rows of every label value, in an order
-    that depends only on the texts.
+def labelled_sample(
+    documents: DataFrame, labels: DataFrame, label: str, per_label: int, max_chars: int
+) -> list[tuple[str, object]]:
+    """About per_label (text, label) rows of every label value, never more.
 
-    Rows without text or label, and texts over max_chars characters, are not
-    used for training.  The sample is what a model sees on the driver, so it
-    holds at most per_label * max_chars characters for each label value.
+    documents has doc_id and text, labels has doc_id and the label column.
+    Rows are picked by a hash of their doc_id, from the narrow labels, so only
+    the texts of the picked rows leave the scan.  Rows without text or label
+    and texts over max_chars characters are not used.  The driver thus holds
+    at most per_label * max_chars characters for each label value.
     """
-    usable = labelled.where(
-        F.col(label).isNotNull() & F.col("text").isNotNull() & (F.length("text") <= max_chars)
-    ).select("text", label)
-    values = [r[0] for r in usable.select(label).distinct().sort(label).collect()]
-    order = [F.xxhash64("text"), F.col("text")]
-    rows = []
-    for value in values:
-        picked = usable.where(F.col(label) == F.lit(value)).sort(*order).limit(per_label)
-        rows += [(r["text"], r[label]) for r in picked.collect()]
-    return rows
+    known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+    counts = {r[label]: r["count"] for r in known.groupBy(label).count().collect()}
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    picked = F.lit(False)
+    for value, count in counts.items():
+        picked |= (F.col(label) == F.lit(value)) & (place < per_label / count)
+    chosen = known.where(picked).select("doc_id", F.col(label).alias("_label"), place.alias("_place"))
+    rows = (
+        documents.where(F.length("text") <= max_chars)
+        .select("doc_id", "text")
+        .join(F.broadcast(chosen), "doc_id")
+        .select("text", "_label", "_place")
+        .collect()
+    )
+    rows.sort(key=lambda r: (r["_place"], r["text"]))
+    return [(r["text"], v) for v in sorted(counts) for r in [r for r in rows if r["_label"] == v][:per_label]]
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-3, steps: int = 50) -> np.ndarray:
