@@ -163,13 +163,26 @@ def meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from rows.filter(pa.array(found)).to_batches()
 
 
-def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Sizes of the intersections of the given pairs of sorted sets."""
-    if len(left) < 8 * len(sets):
-        return np.array([len(np.intersect1d(sets[i], sets[j], assume_unique=True)) for i, j in zip(left, right)], int)
-    used = np.unique(np.concatenate([left, right]))
-    place = np.zeros(len(sets), dtype=int)
-    place[used] = np.arange(len(used))
+def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of the given pairs of sorted sets; pairs of
+    one node follow each other."""
+    common = np.zeros(len(left), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(node[left])) + 1
+    for start, stop in zip([0, *cuts], [*cuts, len(left)]):
+        a, b = left[start:stop], right[start:stop]
+        if len(a) >= 64:
+            common[start:stop] = _crowded_overlaps(sets, a, b)
+        else:
+            for k, (i, j) in enumerate(zip(a, b), start):
+                x, y = sets[i], sets[j]
+                common[k] = np.count_nonzero(y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x)
+    return common
+
+
+def _crowded_overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The same for many pairs of few sets, as products of presence matrices
+    over the elements that two or more sets hold."""
+    used, place = np.unique(np.concatenate([left, right]), return_inverse=True)
     owner = np.repeat(np.arange(len(used)), [len(sets[i]) for i in used])
     _, column, times = np.unique(np.concatenate([sets[i] for i in used]), return_inverse=True, return_counts=True)
     shared = times[column] > 1
@@ -182,7 +195,7 @@ def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.
         has = np.zeros((len(used), 8192), dtype=np.float32)
         has[owner[a:b], column[a:b] - begin] = 1
         common += has @ has.T
-    return common[place[left], place[right]].astype(int)
+    return common[place[: len(left)], place[len(left) :]].astype(np.int64)
 
 
 def verifier(similarity: float):
@@ -203,11 +216,14 @@ def verifier(similarity: float):
             ids, copies = rows.column("member").to_numpy(), rows.column("copies").to_numpy()
             sizes = np.array([len(s) for s in sets])
             links, smallest = np.zeros(len(ids), dtype=np.int64), ids.copy()
+            node = np.cumsum(_starts(rows))
             edges = []
             for left, right in first_meetings(rows):
-                differ = ids[left] != ids[right]
-                left, right = left[differ], right[differ]
-                common = overlaps(sets, left, right)
+                # Sets of too different sizes cannot be similar enough.
+                small, large = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
+                able = (ids[left] != ids[right]) & (small >= similarity * large)
+                left, right = left[able], right[able]
+                common = overlaps(sets, left, right, node)
                 close = common >= similarity * (sizes[left] + sizes[right] - common)
                 left, right = left[close], right[close]
                 np.add.at(links, left, copies[right])
@@ -265,11 +281,12 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall
         F.min("doc_id").alias("member"), F.count("*").alias("copies"), F.any_value("paths").alias("paths")
     )
     texts = stored(texts, "texts")
-    nodes = texts.where("member IS NOT NULL").select("*", F.posexplode("paths").alias("tree", "prefix"))
+    nodes = texts.where("member IS NOT NULL").select("member", F.posexplode("paths").alias("tree", "prefix"))
     crowded = nodes.groupBy("tree", "prefix").count().where("count > 1")
     crowded = stored(crowded.withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int")).drop("count"), "nodes")
     blocked = (
         nodes.join(crowded, ["tree", "prefix"])
+        .join(texts, "member")
         .withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -277,7 +294,8 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall
     blocked = blocked.select(*NODE, "block", "member", "copies", "key", "paths")
     met = _by_node(blocked).mapInArrow(meeting, blocked.schema)
     met = stored(met, "meetings")
-    full = met.join(documents.select(F.col("doc_id").cast("long").alias("member"), F.col("text").cast("string").alias("text")), "member")
+    text = documents.select(F.col("doc_id").cast("long").alias("member"), F.col("text").cast("string").alias("text"))
+    full = met.join(text, "member")
     checked = _by_node(full).mapInArrow(verifier(similarity), "member long, links long, smallest long")
     checked = stored(checked, "verified")
     roots = connected(checked.select("member", "smallest"))
