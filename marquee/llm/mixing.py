@@ -96,7 +96,8 @@ def mix(documents: DataFrame, size: Column | None = None) -> DataFrame:
     documents has source and text.  Added columns: size (words), source_size,
     target (both of the row's source), copies (0 to MOST_COPIES) and taken
     (copies * size).  A source of NULL is a source; texts without words are
-    not taken.  The result depends on the rows only, so reruns agree.
+    not taken.  As rates follow size, a source that must shrink gives up its
+    longest texts first, and one that must grow repeats them first.  The result depends on the rows only, so reruns agree.
     """
     added = ["size", "source_size", "target", "copies", "taken"]
     documents = documents.drop(*added).withColumn("size", word_count() if size is None else size)
