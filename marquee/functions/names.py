@@ -13,46 +13,32 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A name that is already lowerCamelCase (or all lower case) is kept unchanged.
-CAMEL_NAME = r"[a-z0-9][A-Za-z0-9]*"
-# Parts of a name are separated by runs of anything but ASCII letters and digits.
-NAME_SEPARATOR = r"[^A-Za-z0-9]+"
+#: A word of a header name; everything between words is dropped.
+WORD = "[A-Za-z0-9]+"
 
 
 def lower_camel(name: str) -> str:
-    """Convert one header name to lowerCamelCase.
+    """The words of a name joined in lowerCamelCase.
 
     ``release_year`` -> ``releaseYear``, ``IMDB Rating`` -> ``imdbRating``,
-    ``Runtime (min)`` -> ``runtimeMin``; ``startYear`` stays ``startYear``.
-    A name without any ASCII letter or digit is only stripped.
+    ``Runtime (min)`` -> ``runtimeMin``.  A single word that starts with a
+    small letter or a digit, such as ``startYear``, stays.  A name without
+    words is only stripped.
     """
-    text = name.strip()
-    if re.fullmatch(CAMEL_NAME, text):
-        return text
-    parts = [p for p in re.split(NAME_SEPARATOR, text) if p]
-    if not parts:
-        return text
-    head, rest = parts[0], parts[1:]
-    return head.lower() + "".join(p[:1].upper() + p[1:].lower() for p in rest)
+    bare = name.strip()
+    words = re.findall(WORD, bare)
+    if not words or (words == [bare] and not bare[0].isupper()):
+        return bare
+    return words[0].lower() + "".join(map(str.capitalize, words[1:]))
 
 
 def lower_camel_col(name: Column) -> Column:
-    """The same conversion as :func:`lower_camel`, as a Spark expression.
-
-    Used where header names are data (file manifests), so the work stays in
-    the JVM instead of a Python UDF.
-    """
-    text = F.regexp_replace(name, r"^\s+|\s+$", "")
-    parts = F.filter(F.split(text, NAME_SEPARATOR), lambda p: p != F.lit(""))
-    tail = F.transform(
-        F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))),
-        lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
-    )
-    camel = F.concat(F.lower(F.element_at(parts, 1)), F.array_join(tail, ""))
-    return (
-        F.when(name.isNull(), F.lit(None).cast("string"))
-        .when(text.rlike(f"^{CAMEL_NAME}$"), text)
-        .when(F.size(parts) == 0, text)
-        .otherwise(camel)
-    )
-
+    """The same conversion as :func:`lower_camel` for header names that are
+    data, as a Spark expression."""
+    bare = F.regexp_replace(name, r"^\s+|\s+$", "")
+    words = F.regexp_extract_all(bare, F.lit(WORD), F.lit(0))
+    capitalised = F.replace(F.initcap(F.array_join(words, " ")), F.lit(" "), F.lit(""))
+    first = F.length(F.get(words, 0))
+    joined = F.concat(F.lower(F.get(words, 0)), F.substr(capitalised, first + 1))
+    stays = (F.size(words) == 0) | bare.rlike("^[a-z0-9][A-Za-z0-9]*$")
+    return F.when(stays, bare).otherwise(joined)
