@@ -216,3 +216,8 @@ def variant_key(c: Column | str) -> Column:
     pandas UDF; apply it to distinct titles, not to every row.
     """
     return F.pandas_udf(_variant_keys, "string")(_c(c))
+
+
+def utc_instant(local: str) -> Column:
+    """A feed timestamp without zone, read as UTC, as an instant."""
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col(local)).cast("timestamp")

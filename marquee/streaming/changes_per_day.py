@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from marquee.streaming.catalog_changes import ANY_AGE
+
 # Allowed lateness of a change behind the latest change time seen.
 WATERMARK_DELAY_DAYS = 7
 BATCH_COLUMN = "_microBatch"
@@ -61,7 +63,7 @@ def start_changes_per_day(spark: SparkSession, landing_root: str, schema: Struct
     """Start the stream over the change batch files under ``landing_root``."""
     out_root = out_root.rstrip("/")
     changes = (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).option("maxFileAge", ANY_AGE)
         .parquet(landing_root).select("change_seq", "batch_no", "changed_at")
     )
 
@@ -90,6 +92,14 @@ def changes_per_day(spark: SparkSession, out_root: str) -> DataFrame:
                                     F.sum("late").cast("bigint").alias("late"))
 
 
+def final_days(spark: SparkSession, out_root: str, delay_days: int = WATERMARK_DELAY_DAYS) -> DataFrame:
+    """The days of :func:`changes_per_day` that the watermark has passed; no
+    later change is added to their on-time count."""
+    seen = spark.read.parquet(f"{out_root.rstrip('/')}/progress").agg(F.max("maxChangedAt").alias("seen"))
+    passed = F.to_timestamp_ntz(F.date_add("day", 1)) <= F.col("seen") - F.expr(f"INTERVAL {delay_days} DAYS")
+    return changes_per_day(spark, out_root).join(F.broadcast(seen), passed).drop("seen")
+
+
 def late_changes(spark: SparkSession, out_root: str) -> DataFrame:
     """The side table of late changes."""
     return spark.read.parquet(f"{out_root.rstrip('/')}/late").drop(BATCH_COLUMN)

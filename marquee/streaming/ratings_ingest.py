@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.sources.csv_files import read_csv_feed
+from marquee.sources.csv_files import literal_path, read_csv_feed
 from marquee.sources.feeds import BRONZE_RATINGS_COLUMNS
+from marquee.streaming.catalog_changes import ANY_AGE
 
 BATCH_COLUMN = "_microBatch"
 # The fixed schema of the binaryFile source; only ``path`` is read.
@@ -27,13 +28,13 @@ def start_ratings_ingest(spark: SparkSession, landing_root: str, table_path: str
     """Start the stream; ``available_now`` processes what has landed and stops."""
     files = (
         spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFilesPerTrigger", files_per_trigger).option("maxFileAge", ANY_AGE)
         .load(f"{landing_root.rstrip('/')}/*/*.csv")
         .select("path")
     )
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        paths = [r["path"] for r in batch.collect()]
+        paths = [literal_path(r["path"]) for r in batch.collect()]
         if not paths:
             return
         rows = read_csv_feed(batch.sparkSession, paths, columns=BRONZE_RATINGS_COLUMNS)
