@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators.tables import Warehouse
+from marquee.operators.tables import run_warehouse, write_table
 from marquee.plans import approx, audits, changes, matching, reports, runs
 from marquee.plans.runs import ensure_databases
-from marquee.runtime import new_run_root
-from marquee.plans.gold import best_ratings, conform_movies
+from marquee.plans.gold import best_ratings, catalog_movies, conform_movies
 from marquee.plans.silver import clean_catalog, clean_ratings
+from marquee.runtime import lasting_root
 from marquee.sources import feeds
 
 
@@ -57,11 +57,39 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold_movies(spark, data_dir, keep_best=True)
 
 
+def _stored(spark: SparkSession, rows: DataFrame, layer: str, table: str) -> DataFrame:
+    """The rows stored and registered as a table of this run, read back."""
+    wh = run_warehouse(spark, table.replace("_", "-"))
+    write_table(spark, rows, wh.name(layer, table), wh.path(layer, table))
+    return spark.table(wh.name(layer, table))
+
+
+def silver_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned catalog as a stored and registered table."""
+    return _stored(spark, silver_catalog(spark, data_dir), "silver", "catalog")
+
+
+def silver_ratings_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned ratings as a stored and registered table."""
+    return _stored(spark, silver_ratings(spark, data_dir), "silver", "ratings")
+
+
+def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conformed movies as a stored and registered table."""
+    return _stored(spark, gold_movies(spark, data_dir), "gold", "movies")
+
+
+def _catalog_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold movies as far as the catalog alone decides them: keys, show and
+    certificate.  Reports on these need no ratings."""
+    return catalog_movies(silver_catalog(spark, data_dir)).withColumnRenamed("rating", "ageCertification")
+
+
 # ---------------------------------------------------------------- reports ---
 
 def titles_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold movies per release year, the NULL year as its own first row."""
-    return reports.titles_per_year(gold_movies(spark, data_dir))
+    return reports.titles_per_year(_catalog_side(spark, data_dir))
 
 
 def top_directors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +99,12 @@ def top_directors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_certifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 most common age certificates among gold movies."""
-    return reports.top_certifications(gold_movies(spark, data_dir))
+    return reports.top_certifications(_catalog_side(spark, data_dir))
 
 
 def titles_per_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies per known release year, the change against the previous year, and a running total."""
-    return reports.titles_per_year_growth(gold_movies(spark, data_dir))
+    return reports.titles_per_year_growth(_catalog_side(spark, data_dir))
 
 
 def director_filmography(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +114,7 @@ def director_filmography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def certification_mix_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies per (release year, certificate) and their share of the year."""
-    return reports.certification_mix_per_year(gold_movies(spark, data_dir))
+    return reports.certification_mix_per_year(_catalog_side(spark, data_dir))
 
 
 def runtime_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +188,13 @@ def best_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.best_rows_per_file(ratings, best_ratings(ratings))
 
 
+def genre_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 best movies of each genre, in SQL over the stored gold table."""
+    wh = run_warehouse(spark, "charts")
+    write_table(spark, gold_movies(spark, data_dir), wh.name("gold", "movies"), wh.path("gold", "movies"))
+    return reports.genre_charts(spark, wh.name("gold", "movies"))
+
+
 def preview_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten rows of the gold table."""
     return reports.preview(gold_movies(spark, data_dir), 10)
@@ -188,13 +223,16 @@ def runtime_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- audits ---
 
 def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog rows the cleaning drops or damages, with their reason."""
-    return audits.catalog_rejects(feeds.bronze_catalog(spark, data_dir))
+    """Catalog rows the cleaning drops or damages, with their reason, stored in
+    a quarantine table beside the silver tables."""
+    return _stored(spark, audits.catalog_rejects(feeds.bronze_catalog(spark, data_dir)), "silver", "catalog_rejects")
 
 
 def ratings_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings rows the cleaning drops or cannot parse, one row per reason."""
-    return audits.ratings_rejects(feeds.bronze_ratings(spark, data_dir, keep_row_no=True))
+    """Ratings rows the cleaning drops or cannot parse, one row per reason,
+    stored in a quarantine table beside the silver tables."""
+    rejects = audits.ratings_rejects(feeds.bronze_ratings(spark, data_dir, keep_row_no=True))
+    return _stored(spark, rejects, "silver", "ratings_rejects")
 
 
 def parse_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,12 +296,12 @@ def title_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best ratings rows that match no gold movie, flagging near matches."""
-    return matching.unmatched_ratings(best_ratings(silver_ratings(spark, data_dir)), gold_movies(spark, data_dir))
+    return matching.unmatched_ratings(best_ratings(silver_ratings(spark, data_dir)), _catalog_side(spark, data_dir))
 
 
 def title_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog movies within one edit and one year of ratings rows the join drops."""
-    return matching.title_fuzzy_match(best_ratings(silver_ratings(spark, data_dir)), gold_movies(spark, data_dir))
+    return matching.title_fuzzy_match(best_ratings(silver_ratings(spark, data_dir)), _catalog_side(spark, data_dir))
 
 
 def director_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,7 +327,7 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_upsert_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the silver catalog, apply every change batch as upserts on
     (title, releaseYear) in one rewrite to a new version, re-register."""
-    wh = Warehouse(new_run_root(spark, "upsert"))
+    wh = run_warehouse(spark, "upsert")
     ensure_databases(spark, wh)
     name, root = wh.name("silver", "catalog"), wh.path("silver", "catalog")
     changes.rewrite_table(spark, silver_catalog(spark, data_dir).drop("_sourceFile"), name, root, 0)
@@ -305,7 +343,7 @@ def catalog_as_of_batch(spark: SparkSession, data_dir: str, as_of: int = AS_OF_B
 
 
 def _gold_before_after(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    wh = Warehouse(new_run_root(spark, "gold-upsert"))
+    wh = run_warehouse(spark, "gold-upsert")
     ensure_databases(spark, wh)
     name, root = wh.name("gold", "movies"), wh.path("gold", "movies")
     ratings = silver_ratings(spark, data_dir)
@@ -332,9 +370,10 @@ def gold_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commit the change batches one at a time into a fresh batch log and
-    return the committed state; rerunning resumes after the last commit."""
-    root = new_run_root(spark, "upsert-log")
+    """Commit the change batches one at a time into the batch log of this data
+    folder and return the committed state.  A run after a stopped one resumes
+    behind the last commit."""
+    root = lasting_root(spark, "upsert-log", data_dir)
     base = silver_catalog(spark, data_dir).drop("_sourceFile")
     return changes.resumable_upsert(spark, root, base, _changes(spark, data_dir))
 
@@ -344,7 +383,7 @@ def upsert_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_append_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver ratings of file years 2010-2017, append 2018-2025 in
     strict mode, reject two drifted appends; the stored table after."""
-    wh = Warehouse(new_run_root(spark, "strict"))
+    wh = run_warehouse(spark, "strict")
     return runs.append_strict_demo(spark, wh, silver_ratings(spark, data_dir))
 
 

@@ -22,6 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from marquee.runtime import new_run_root
+
 
 class SchemaMismatch(ValueError):
     """An append whose columns or types differ from the stored table."""
@@ -45,6 +47,14 @@ class Warehouse:
         return f"{self.database(layer)}.{table}"
 
 
+def run_warehouse(spark: SparkSession, kind: str) -> Warehouse:
+    """A warehouse of one run, in a fresh folder under the shared checkpoint
+    folder and with databases of its own, so no user's table is displaced."""
+    root = new_run_root(spark, kind)
+    run = root.rsplit("-", 1)[-1]
+    return Warehouse(root, databases=tuple((layer, f"{layer}_{run}") for layer in ("bronze", "silver", "gold")))
+
+
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database if absent (idempotent)."""
     where = f" LOCATION '{location}'" if location else ""

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from marquee.functions.values import is_blank
 
-# HyperLogLog++ relative standard deviation for distinct counts.
-DISTINCT_RSD = 0.01
+# Log2 of the values a theta sketch keeps: counts up to that many are exact,
+# larger ones have a relative standard error of 1 / sqrt(2 ** 14), 0.8%.
+THETA_LOG_ENTRIES = 14
 # Items tracked by the frequent-items sketch behind ``approx_top_k``.
 TOP_K_TRACKED = 10000
 # Accuracy of ``percentile_approx``: rank error at most n / accuracy.
@@ -20,9 +21,9 @@ PERCENTILE_ACCURACY = 10000
 
 
 def distinct_titles_per_year(silver_catalog: DataFrame) -> DataFrame:
-    """Estimated distinct titles per release year (HyperLogLog++)."""
+    """Estimated distinct titles per release year (theta sketch)."""
     return silver_catalog.groupBy("releaseYear").agg(
-        F.approx_count_distinct("title", DISTINCT_RSD).alias("distinctTitles"))
+        F.expr(f"theta_sketch_estimate(theta_sketch_agg(title, {THETA_LOG_ENTRIES}))").alias("distinctTitles"))
 
 
 def top_directors(silver_ratings: DataFrame, k: int = 25) -> DataFrame:

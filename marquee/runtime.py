@@ -8,6 +8,7 @@ a cluster session without it is an error, never a machine-local folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -35,6 +36,15 @@ def new_run_root(spark: SparkSession, kind: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/marquee/{kind}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_root(spark: SparkSession, kind: str, *about: str) -> str:
+    """The folder of a job that later runs continue: the same one for the same
+    inputs, in any session with the same checkpoint folder."""
+    session_folder = checkpoint_root(spark).rstrip("/")
+    shared = spark.conf.get("spark.checkpoint.dir", None) or session_folder.rsplit("/", 1)[0]
+    name = hashlib.sha256("\n".join(about).encode()).hexdigest()[:16]
+    return f"{shared.rstrip('/')}/marquee/{kind}-{name}"
+
+
 def checkpoint_frame(df: DataFrame) -> DataFrame:
     """Cut a DataFrame's lineage with a reliable checkpoint, which survives
     the loss of the executors that computed it."""

@@ -3,8 +3,10 @@ layer path; the results do not change with ANSI mode or partitioning."""
 
 from __future__ import annotations
 
+import math
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -76,14 +78,28 @@ def test_gold_keys_are_the_distinct_catalog_movie_keys(spark):
         sorted(map(tuple, movies.distinct().collect()), key=repr)
 
 
-def test_sql_reports_over_the_movies_view(spark):
-    from marquee.plans import reports
-
-    gold = jobs.gold_movies(spark, data_dir("odd"))
-    for query, build in ((reports.TITLES_PER_YEAR_QUERY, reports.titles_per_year),
-                         (reports.TOP_DIRECTORS_QUERY, reports.top_directors),
-                         (reports.TOP_CERTIFICATIONS_QUERY, reports.top_certifications)):
-        assert reports.report_sql(spark, gold, query).collect() == build(gold).collect()
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_genre_charts_follow_from_the_gold_rows(spark, scale):
+    folder = data_dir(scale)
+    movies = [r for r in jobs.gold_movies(spark, folder).collect()
+              if r.imdbRating is not None and r.imdbRating == r.imdbRating and (r.imdbVotes or 0) > 0]
+    mean = math.fsum(r.imdbRating for r in movies) / len(movies)
+    by_genre = {}
+    for r in movies:
+        weighted = (r.imdbVotes * r.imdbRating + 1000 * mean) / (r.imdbVotes + 1000)
+        for genre in {g.strip() for g in (r.listedIn or "").split(",")} - {""}:
+            by_genre.setdefault(genre, []).append((-round(weighted, 9), -r.imdbVotes, r.title, r.releaseYear or 0))
+    want = {(g, n, *row) for g, rows in by_genre.items() for n, row in enumerate(sorted(rows)[:100], 1)}
+    got = {(r.genre, r["rank"], -round(r.weightedRating, 9), -r.imdbVotes, r.title, r.releaseYear or 0)
+           for r in jobs.genre_charts(spark, folder).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("report", [jobs.titles_per_year, jobs.titles_per_year_growth, jobs.top_certifications,
+                                    jobs.certification_mix_per_year])
+def test_catalog_reports_read_no_ratings(spark, report):
+    plan = report(spark, data_dir("odd"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "imdb_rating" not in plan and "num_votes" not in plan
 
 
 def test_survivors_ignore_input_order(spark):
