@@ -62,7 +62,7 @@ def term_rates(texts: Iterable[str | None], terms: Terms, width: int) -> np.ndar
         words = WORD.findall((text or "").lower())
         found = [slot for word in words for slot in terms[word]]
         rows.append(np.bincount(found, minlength=width) * (300 / (len(words) + 20)) if found else np.zeros(width))
-    return np.log1p(np.array(rows, dtype=np.float32).reshape(-1, width))
+    return np.log1p(np.array(rows, dtype=np.float32).reshape(len(rows), width))
 
 
 def telling_slots(texts: list[str], labels: np.ndarray) -> np.ndarray:
