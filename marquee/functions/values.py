@@ -8,10 +8,9 @@ validated.
 
 from __future__ import annotations
 
-import re
 import unicodedata
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -192,18 +191,9 @@ def person_id(c: Column | str) -> Column:
     return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("decimal(38,0)").try_cast("bigint"))
 
 
-
-def _variant_keys(titles: pd.Series) -> pd.Series:
-    def one(t):
-        if t is None:
-            return None
-        folded = _WHITE_RUN.sub(" ", unicodedata.normalize("NFC", t).lower())
-        return folded.strip(" ")
-
-    return titles.map(one)
-
-
-_WHITE_RUN = re.compile(r"\s+")
+def _composed(titles: pa.Array) -> pa.Array:
+    # pyarrow.compute.utf8_normalize leaves accents decomposed in every form.
+    return pa.array([t and unicodedata.normalize("NFC", t) for t in titles.to_pylist()], pa.string())
 
 
 def variant_key(c: Column | str) -> Column:
@@ -212,10 +202,11 @@ def variant_key(c: Column | str) -> Column:
     space (tabs, newlines and no-break spaces included) folded to one space,
     then trimmed.
 
-    Spark has no Unicode normalisation function, so this is an Arrow-batched
-    pandas UDF; apply it to distinct titles, not to every row.
+    Spark has no Unicode normalisation function, so that step is an Arrow
+    function over whole columns; apply it to distinct titles, not to every row.
     """
-    return F.pandas_udf(_variant_keys, "string")(_c(c))
+    folded = F.lower(F.arrow_udf(_composed, "string")(_c(c)))
+    return F.trim(F.regexp_replace(folded, r"[\s\x0B\x1C-\x1F\x85\p{Z}]+", " "))
 
 
 def utc_instant(local: str) -> Column:

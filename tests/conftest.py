@@ -12,7 +12,6 @@ import os
 import tempfile
 
 import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
@@ -69,31 +68,26 @@ def _norm(v):
         if math.isnan(v):
             return "NaN"
         return round(v, 9)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
         return dt.datetime(v.year, v.month, v.day)
     return v
 
 
-def rows_of(df: pd.DataFrame) -> list[tuple]:
-    df = df.astype(object).where(pd.notna(df), None)
-    return [tuple(_norm(v) for v in r) for r in df.itertuples(index=False, name=None)]
-
-
 def spark_rows(sdf) -> tuple[list[str], list[tuple]]:
-    pdf = pd.DataFrame([r.asDict() for r in sdf.collect()], columns=sdf.columns)
-    return sdf.columns, rows_of(pdf)
+    return sdf.columns, [tuple(map(_norm, r)) for r in sdf.collect()]
 
 
 def sort_key(r):
     return tuple((x is None, str(type(x)), str(x)) for x in r)
 
 
-def assert_same(spark_df, duck_df: pd.DataFrame, ordered: bool = False):
+def assert_same(spark_df, cursor: duckdb.DuckDBPyConnection, ordered: bool = False):
+    """Equal rows, with NULL and NaN told apart."""
     cols, got = spark_rows(spark_df)
-    assert [c.lower() for c in cols] == [c.lower() for c in duck_df.columns]
-    want = rows_of(duck_df)
+    assert [c.lower() for c in cols] == [c[0].lower() for c in cursor.description]
+    want = [tuple(map(_norm, r)) for r in cursor.fetchall()]
     if not ordered:
         got, want = sorted(got, key=sort_key), sorted(want, key=sort_key)
     assert len(got) == len(want)

@@ -52,5 +52,5 @@ CASES = [
 def test_job_matches_sql(spark, scale, name, text, ordered):
     folder = data_dir(scale)
     got = getattr(jobs, name)(spark, folder)
-    want = duck(folder).execute(text).df()
+    want = duck(folder).execute(text)
     assert_same(got, want, ordered=ordered)
