@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.tables import run_warehouse, write_table
-from marquee.plans import approx, audits, changes, matching, reports, runs
+from marquee.plans import approx, audits, changes, matching, reports, runs, star_schema
 from marquee.plans.runs import ensure_databases
 from marquee.plans.gold import best_ratings, catalog_movies, conform_movies
 from marquee.plans.silver import clean_catalog, clean_ratings
@@ -363,6 +363,27 @@ def gold_after_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gold_before_after(spark, data_dir)[1]
 
 
+def gold_after_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after all catalog changes and withdrawals, with the silver catalog
+    it follows from; both are stored, without the withdrawn records."""
+    wh = run_warehouse(spark, "withdrawals")
+    raw = [feeds.read_table(spark, data_dir, t) for t in (feeds.CATALOG, feeds.CATALOG_CHANGES, feeds.WITHDRAWALS)]
+    silver = clean_catalog(feeds.as_bronze(changes.listed_records(*raw)))
+    write_table(spark, silver, wh.name("silver", "catalog"), wh.path("silver", "catalog"))
+    gold = conform_movies(spark.table(wh.name("silver", "catalog")), silver_ratings(spark, data_dir))
+    write_table(spark, gold, wh.name("gold", "movies"), wh.path("gold", "movies"))
+    return spark.table(wh.name("gold", "movies"))
+
+
+def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold stored as a star schema for reporting tools; returns the credits."""
+    wh = run_warehouse(spark, "star")
+    tables = star_schema.star_schema(gold_movies(spark, data_dir), silver_catalog(spark, data_dir))
+    for name, rows in tables.items():
+        write_table(spark, rows, wh.name("gold", name), wh.path("gold", name))
+    return spark.table(wh.name("gold", "movie_people"))
+
+
 def gold_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold rows added, removed or changed by the catalog upserts."""
     old, new = _gold_before_after(spark, data_dir)

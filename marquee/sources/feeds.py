@@ -20,6 +20,7 @@ CATALOG = "catalog_titles"
 RATINGS = "rating_rows"
 FEED_FILES = "feed_files"
 CATALOG_CHANGES = "catalog_updates"
+WITHDRAWALS = "catalog_withdrawals"
 
 # Year folders of the usual ratings run.
 FIRST_RATINGS_YEAR = 2010
