@@ -294,7 +294,7 @@ def runtime_conflicts(enriched_gold: DataFrame, tolerance: int = 10) -> DataFram
 #: Votes that pull a movie's rating towards the mean of all movies.
 MEAN_VOTES = 1000
 MOVIES_PER_GENRE = 100
-GENRE_CHARTS = f"""
+GENRE_CHARTS = rf"""
 WITH charted AS (
   SELECT title, releaseYear, showId, listedIn, imdbRating, imdbVotes
   FROM {{movies}}
