@@ -120,9 +120,17 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         .groupBy("digest")
         .agg(F.min("page_id").alias("first_id"), F.count("*").alias("pages"))
         .where("pages > 1")
-        .drop("pages")
     )
-    marked = rows.join(held, "digest", "left").drop("digest")
+    # Only ids and digests meet by payload; the payloads move once, by page.
+    firsts = (
+        rows.select("page_id", "digest")
+        .distinct()
+        .join(held, "digest")
+        .groupBy("page_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("digest", "first_id"))).alias("firsts"))
+    )
+    marked = rows.repartition("page_id").join(firsts, "page_id", "left")
+    marked = marked.withColumn("first_id", F.expr("firsts[digest]")).drop("firsts", "digest")
     root, path = fs.FileSystem.from_uri(folder)
     root.create_dir(path, recursive=True)
 
@@ -152,7 +160,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
             close()
         yield pa.RecordBatch.from_arrays([pa.array([number + bool(archive)])], ["archives"])
 
-    marked.repartition("page_id").sortWithinPartitions("page_id", "url", "payload").mapInArrow(
+    marked.sortWithinPartitions("page_id", "payload", "url").mapInArrow(
         write, "archives long"
     ).agg(F.sum("archives")).collect()
 
