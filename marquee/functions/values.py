@@ -14,12 +14,6 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text accepted as an integer: optional sign, digits, optional fraction.
-# The integer part is kept (``2014.0`` -> 2014, ``7.9`` -> 7).
-INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
-# Text accepted as a double: optional sign, digits with optional fraction (or
-# a bare fraction), optional exponent.  ``NaN`` is accepted separately.
-DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A release or folder year: 19xx or 20xx.
 YEAR_TEXT = r"(?:19|20)[0-9]{2}"
 # The date layout of catalog ``dateAdded`` values: ``April 15, 2021``.
@@ -35,9 +29,8 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-# The same rules as SQL text over a SQL expression, for table-wide
-# projections built with one ``selectExpr`` call instead of one JVM round
-# trip per function.
+# Rules as SQL text over a SQL expression, for table-wide projections built with
+# one ``selectExpr`` call instead of one JVM round trip per function.
 
 def trim_spaces_sql(e: str) -> str:
     return f"trim(BOTH ' ' FROM {e})"
@@ -48,11 +41,18 @@ def blank_to_null_sql(e: str) -> str:
 
 
 def parse_int_sql(e: str) -> str:
+    """Integer part of a number written as text, NULL for anything else.
+
+    ``' 2014 '``, ``2014.0`` and ``2014.`` give 2014; ``1,234``, ``n/a``,
+    ``1h 36m`` and values beyond int range give NULL.
+    """
     t = trim_spaces_sql(e)
-    return f"try_cast(regexp_extract({t}, '^([+-]?[0-9]+)([.][0-9]+)?$', 1) AS INT)"
+    return f"try_cast(regexp_extract({t}, '^([+-]?[0-9]+)([.][0-9]*)?$', 1) AS INT)"
 
 
 def int_parse_failed_sql(e: str) -> str:
+    """True when a value is present (not NULL, not blank after trimming spaces)
+    but is no integer."""
     t = trim_spaces_sql(e)
     return f"({t} IS NOT NULL AND {t} <> '' AND {parse_int_sql(e)} IS NULL)"
 
@@ -72,6 +72,11 @@ def added_date_sql(e: str) -> str:
 
 
 def parse_double_sql(e: str) -> str:
+    """A decimal number with optional exponent, ``NaN`` as NaN, else NULL.
+
+    ``7,3``, ``n/a``, ``-`` and Spark's lenient forms such as ``8.1d`` or
+    ``Infinity`` are NULL.
+    """
     t = trim_spaces_sql(e)
     number = "^([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?)$"
     return (f"CASE WHEN {t} = 'NaN' THEN double('NaN') "
@@ -84,55 +89,12 @@ def trim_spaces(c: Column | str) -> Column:
     return F.trim(_c(c), F.lit(" "))
 
 
-def blank_to_null(c: Column | str) -> Column:
-    """``''`` and NULL both mean "missing"; return NULL for both."""
-    c = _c(c)
-    return F.when(c != "", c)
-
-
 def is_blank(c: Column | str) -> Column:
     """True for NULL or ``''``."""
     c = _c(c)
     return c.isNull() | (c == "")
 
 
-def parse_int(c: Column | str) -> Column:
-    """Integer part of a number written as text, NULL for anything else.
-
-    ``' 2014 '`` -> 2014 (after trimming spaces), ``2014.0`` -> 2014,
-    ``1,234``, ``n/a``, ``1h 36m`` and values beyond int range -> NULL.
-    """
-    text = trim_spaces(c)
-    digits = F.regexp_extract(text, INT_TEXT, 1)
-    return F.when(text.rlike(INT_TEXT), digits.try_cast("int"))
-
-
-def parse_double(c: Column | str) -> Column:
-    """A decimal number with optional exponent, ``NaN`` as NaN, else NULL.
-
-    ``7,3``, ``n/a``, ``-`` and Spark's lenient forms such as ``8.1d`` or
-    ``Infinity`` are NULL.
-    """
-    text = trim_spaces(c)
-    return (
-        F.when(text == "NaN", F.lit(float("nan")))
-        .when(text.rlike(DOUBLE_TEXT), text.try_cast("double"))
-    )
-
-
-def int_parse_failed(c: Column | str) -> Column:
-    """True when a value is present (not NULL, not blank after trimming spaces)
-    but :func:`parse_int` gives NULL."""
-    text = trim_spaces(c)
-    return text.isNotNull() & (text != "") & parse_int(c).isNull()
-
-
-def double_parse_failed(c: Column | str) -> Column:
-    """True when a value is present but :func:`parse_double` gives NULL."""
-    text = trim_spaces(c)
-    return text.isNotNull() & (text != "") & parse_double(c).isNull()
-
-
 def first_listed_name(c: Column | str) -> Column:
     """First item of a comma list, without the white space around the comma.
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.tables import run_warehouse, write_table
-from marquee.plans import approx, audits, changes, matching, reports, runs, star_schema
+from marquee.plans import approx, audits, changes, matching, reports, runs, similar, star_schema
 from marquee.plans.runs import ensure_databases
 from marquee.plans.gold import best_ratings, catalog_movies, conform_movies
 from marquee.plans.silver import clean_catalog, clean_ratings
@@ -331,8 +331,7 @@ def catalog_upsert_run(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_databases(spark, wh)
     name, root = wh.name("silver", "catalog"), wh.path("silver", "catalog")
     changes.rewrite_table(spark, silver_catalog(spark, data_dir).drop("_sourceFile"), name, root, 0)
-    upserted = changes.apply_changes(spark.table(name), _changes(spark, data_dir))
-    changes.rewrite_table(spark, upserted, name, root, 1)
+    changes.upsert_new_batches(spark, name, root, _changes(spark, data_dir))
     return spark.table(name)
 
 
@@ -375,6 +374,19 @@ def gold_after_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(wh.name("gold", "movies"))
 
 
+def gold_movies_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each gold movie row with the change batches that began
+    and ended it, stored as a table."""
+    history = changes.gold_history(
+        silver_catalog(spark, data_dir), _changes(spark, data_dir), silver_ratings(spark, data_dir))
+    return _stored(spark, history, "gold", "movies_history")
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten gold movies most similar to each one by cast, director and genres."""
+    return similar.similar_movies(gold_refresh(spark, data_dir))
+
+
 def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold stored as a star schema for reporting tools; returns the credits."""
     wh = run_warehouse(spark, "star")

@@ -16,7 +16,7 @@ def _blank_trim(c: str) -> str:
 def _int(c: str) -> str:
     """Integer part of optional sign, digits, optional fraction; else NULL."""
     t = f"trim({c}, ' ')"
-    return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+([.][0-9]+)?') "
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+([.][0-9]*)?') "
             f"THEN TRY_CAST(regexp_extract({t}, '^([+-]?[0-9]+)', 1) AS INTEGER) END")
 
 

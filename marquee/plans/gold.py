@@ -126,12 +126,25 @@ def conform_movies(silver_catalog: DataFrame, silver_ratings: DataFrame,
     ``keep_best`` keeps the ``_best_*`` and ``_matched`` helper columns.
     """
     ensure_columns(silver_catalog, required=["title", "releaseYear", "primaryDirector"])
+    return enriched_movies(catalog_movies(silver_catalog), silver_ratings, fallback, keep_best)
+
+
+def enriched_movies(movies: DataFrame, silver_ratings: DataFrame,
+                    fallback: str = "column", keep_best: bool = False) -> DataFrame:
+    """The gold row of every given catalog row, as :func:`conform_movies` builds
+    it; other columns of ``movies`` follow, but for those with a leading ``_``."""
     ratings = ensure_columns(silver_ratings, optional={
         "directorName": "string", "primaryDirector": "string", "ageCertification": "string",
         "runtimeMinutes": "int", "imdbRating": "double", "imdbVotes": "int",
     }, required=ENTITY_KEY)
     ratings_cols = set(silver_ratings.columns)
-    enriched = enrich(catalog_movies(silver_catalog), best_ratings(ratings))
+    return gold_rows(enrich(movies, best_ratings(ratings)), ratings_cols, fallback, keep_best)
+
+
+def gold_rows(enriched: DataFrame, ratings_cols: set[str], fallback: str = "column",
+              keep_best: bool = False) -> DataFrame:
+    """Gold columns from catalog rows that carry their best ratings row, as
+    :func:`enrich` joins them; ``ratings_cols`` are the columns the ratings have."""
     resolved = _resolved(enriched, ratings_cols, fallback)
     base = {c: quoted(c) for c in enriched.columns
             if not c.startswith("_") and c not in RESOLVED and c != "imdbScore"}

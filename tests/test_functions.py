@@ -50,7 +50,7 @@ def _eval_sql(spark, builder, values):
 
 
 INT_CASES = {
-    "2014": 2014, " 2014 ": 2014, "2014.0": 2014, "7.9": 7, "-3": -3, "+5": 5, "007": 7,
+    "2014": 2014, " 2014 ": 2014, "2014.0": 2014, "7.9": 7, "-3": -3, "+5": 5, "007": 7, "7.": 7,
     "1,234": None, "n/a": None, "": None, "-": None, "1h 36m": None, "99999999999": None,
     "1e3": None, ".5": None, "\t2014": None, None: None,
 }
@@ -60,17 +60,15 @@ DOUBLE_CASES = {
 }
 
 
-def test_parse_int_both_forms(spark):
+def test_parse_int(spark):
     values = list(INT_CASES)
-    assert _eval(spark, V.parse_int, values) == list(INT_CASES.values())
     assert _eval_sql(spark, V.parse_int_sql, values) == list(INT_CASES.values())
 
 
-def test_parse_double_both_forms(spark):
-    values = list(DOUBLE_CASES) + ["NaN"]
-    for got in (_eval(spark, V.parse_double, values), _eval_sql(spark, V.parse_double_sql, values)):
-        assert got[:-1] == list(DOUBLE_CASES.values())
-        assert math.isnan(got[-1])
+def test_parse_double(spark):
+    got = _eval_sql(spark, V.parse_double_sql, list(DOUBLE_CASES) + ["NaN"])
+    assert got[:-1] == list(DOUBLE_CASES.values())
+    assert math.isnan(got[-1])
 
 
 def test_results_do_not_depend_on_ansi_mode(spark):
