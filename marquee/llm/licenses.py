@@ -85,9 +85,9 @@ class NoticeSearch:
                 notice, pattern = self.patterns[number]
                 start = last + 1 - length - offset - notice.errors
                 stop = start + len(notice.words) + 2 * notice.errors
-                # Hits of one notice in the same place are looked at once.
-                start = max(0, start)
-                if notice.errors and start < searched.get(number, 0):
+                # Behind a match of the notice, look only where another one fits.
+                start = max(0, start, searched.get(number, 0))
+                if stop - start < len(notice.words) - notice.errors:
                     continue
                 match = pattern.search(line, start, stop + 1)
                 if match:

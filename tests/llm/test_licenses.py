@@ -50,3 +50,12 @@ def test_every_notice_is_found_with_its_errors():
             count, matches = search.find(f"some text {text} and more")
             assert notice.label in {m[0] for m in matches}, text
             assert any(m[1] == 2 for m in matches)
+
+
+def test_notices_that_follow_each_other_are_all_found():
+    search = licenses.NoticeSearch(licenses.NOTICES)
+    for notice in licenses.NOTICES:
+        typo = notice.words[:5] + notice.words[6:] if notice.words[5] != " " else notice.words
+        _, matches = search.find(f"{typo} {notice.words} {typo}")
+        size = len(notice.words.split())
+        assert {0, size, 2 * size} <= {first for label, first, *_ in matches if label == notice.label}, notice
