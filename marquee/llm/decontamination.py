@@ -17,6 +17,11 @@ from marquee.llm.store import stored, table
 #: of them changed still agree under one of the masks somewhere.
 MASKS = ((0, 1, 2, 4, 5, 6), (0, 1, 2, 5, 8, 9))
 WINDOW, MATCHING = 13, 11
+#: The masks of an item, by the number of words from which they apply.  They find
+#: it with as many words changed as allowed() lets differ.
+MASKS_FROM = {1: ((0,),), 2: ((0, 1),), 3: ((0, 1, 2),), 4: ((0, 1, 2, 3),), 5: ((0, 1, 3, 4),), 10: MASKS}
+#: Items up to this number of words lie under one mask as a whole.
+WHOLE = 4
 #: Benchmark seeds up to this number (about 50 MB) are broadcast.
 BROADCAST_SEEDS = 2_000_000
 
@@ -26,16 +31,31 @@ def words(text: str = "text") -> Column:
     return F.expr(rf"regexp_extract_all(lower({text}), '(?U)\\w+', 0)")
 
 
-def seeds(texts: DataFrame, position: str) -> DataFrame:
-    """A row per seed of each text: the other columns, hash and position."""
-    per_mask = [
-        f"""transform(sequence(0, size(words) - {mask[-1] + 1}), i -> struct(
-              xxhash64({number}, {", ".join(f"words[i + {offset}]" for offset in mask)}) AS hash,
-              CAST(i AS int) AS {position}))"""
-        for number, mask in enumerate(MASKS)
-    ]
-    every = [f"IF(size(words) > {mask[-1]}, {found}, array())" for mask, found in zip(MASKS, per_mask)]
-    rest = [c for c in texts.columns if c != "words"]
+def allowed(span: str) -> Column:
+    """How many of span words may differ: the share that WINDOW words may."""
+    return F.expr(f"{span} * {WINDOW - MATCHING} div {WINDOW}")
+
+
+def masks_from(size: str) -> Column:
+    """The key in MASKS_FROM for an item of this many words."""
+    return F.expr(f"array_max(filter(array({', '.join(map(str, MASKS_FROM))}), n -> n <= {size}))")
+
+
+def seeds(texts: DataFrame, position: str, lengths: list[int], of_items: bool = False) -> DataFrame:
+    """A row per seed of each text: the other columns, hash and position.
+
+    lengths are the keys of MASKS_FROM to use; items, which have their key in
+    the column masks, get only the seeds of that one.
+    """
+    every = []
+    for length in lengths:
+        for number, mask in enumerate(MASKS_FROM[length]):
+            found = f"""transform(sequence(0, size(words) - {mask[-1] + 1}), i -> struct(
+                  xxhash64({length + number}, {", ".join(f"words[i + {offset}]" for offset in mask)}) AS hash,
+                  CAST(i AS int) AS {position}))"""
+            used = f"size(words) > {mask[-1]}" + (f" AND masks = {length}" if of_items else "")
+            every.append(f"IF({used}, {found}, array())")
+    rest = [c for c in texts.columns if c not in ("words", "masks")]
     return texts.selectExpr(*rest, f"inline(concat({', '.join(every)}))")
 
 
@@ -43,10 +63,10 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item that share a passage.
 
     documents has doc_id and text, benchmark item_id and text.  A passage is
-    WINDOW consecutive words of the item of which MATCHING or more stand in
-    the document at the same distances; an item of ten to twelve words must
-    stand there whole.  Shorter items are too common to prove a leak.
-    NULL and empty texts and rows without an id match nothing; repeated rows
+    WINDOW consecutive words of the item, or all words of a shorter one, that
+    stand in the document at the same distances, except for as many as
+    allowed() lets differ: two of thirteen, one of seven to twelve, none of
+    fewer.  NULL and empty texts and rows without an id match nothing; repeated rows
     count once.
 
     Columns: doc_id, item_id, first_word (where the item begins in the
@@ -56,26 +76,30 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = stored(
         benchmark.where("item_id IS NOT NULL AND text IS NOT NULL")
         .select("item_id", words().alias("words"))
-        .where(f"size(words) > {max(m[-1] for m in MASKS)}")
+        .where("size(words) > 0")
         .distinct(),
         "benchmark",
     )
-    known = seeds(items, "item_at").distinct()
+    # Documents get only the seeds that items of these lengths need.
+    sized = items.withColumns({"masks": masks_from("size(words)"), "whole": F.expr(f"size(words) <= {WHOLE}")})
+    lengths = sorted(r.masks for r in sized.select("masks").distinct().collect()) or [max(MASKS_FROM)]
+    known = seeds(sized, "item_at", lengths, of_items=True).distinct()
     if known.count() <= BROADCAST_SEEDS:
         known = F.broadcast(known)
-    hits = (
-        seeds(documents, "doc_at").join(known, "hash").selectExpr("doc_id", "item_id", "doc_at - item_at AS first_word")
-    )
-    hits = stored(hits.distinct(), "seed-hits")
+    hits = seeds(documents, "doc_at", lengths).join(known, "hash").withColumn("first_word", F.expr("doc_at - item_at"))
+    # Where the seed is the whole item all hits are alike, and the first one will do.
+    place = F.expr("IF(whole, hash, first_word)").alias("place")
+    hits = stored(hits.groupBy("doc_id", "item_id", place).agg(F.min("first_word").alias("first_word")).drop("place"), "seed-hits")
     near = hits.join(items.withColumnRenamed("words", "item"), "item_id").join(documents, "doc_id")
     return (
         near.withColumn(
             "same", F.expr("transform(item, (w, i) -> CAST(coalesce(get(words, first_word + i) = w, false) AS int))")
         )
         .withColumn("span", F.expr(f"least(size(item), {WINDOW})"))
+        .withColumn("needed", F.col("span") - allowed("span"))
         .where(
-            f"""exists(sequence(0, size(same) - span), i ->
-                  aggregate(slice(same, i + 1, span), 0, (n, s) -> n + s) >= if(span = {WINDOW}, {MATCHING}, span))"""
+            """exists(sequence(0, size(same) - span), i ->
+                  aggregate(slice(same, i + 1, span), 0, (n, s) -> n + s) >= needed)"""
         )
         .selectExpr(
             "doc_id",

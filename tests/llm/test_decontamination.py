@@ -16,10 +16,10 @@ def brute_force(docs, items):
         for doc, text in set(docs):
             w = (text or "").lower().split()
             best = None
-            for first in range(1 - len(v), len(w)) if len(v) >= 10 and None not in (doc, item) else ():
+            for first in range(1 - len(v), len(w)) if v and None not in (doc, item) else ():
                 same = [0 <= first + i < len(w) and w[first + i] == x for i, x in enumerate(v)]
                 span = min(13, len(v))
-                if any(sum(same[i : i + span]) >= (11 if span == 13 else span) for i in range(len(v) - span + 1)):
+                if any(sum(same[i : i + span]) >= span - span * 2 // 13 for i in range(len(v) - span + 1)):
                     best = max(best or (0, 0), (sum(same), -first))
             if best:
                 found.add((doc, item, -best[1], len(v), best[0]))
@@ -40,6 +40,24 @@ def test_equals_comparison_of_all_positions(spark, words):
     assert run(spark, docs, items) == brute_force(docs, items)
 
 
+def test_short_items_are_found_with_changed_words(spark, words):
+    items = [(n, " ".join(words(n, 900 + n))) for n in range(1, 13)]
+    docs = []
+    for n, asked in items:
+        passage = asked.split()
+        around = words(30, n), words(20, 50 + n)
+        docs.append((100 * n, " ".join([*around[0], *passage, *around[1], *passage])))
+        for at in range(n):
+            edited = [*passage[:at], "other", *passage[at + 1 :]]
+            docs.append((100 * n + 1 + at, " ".join([*around[0], *edited, *around[1]])))
+        docs.append((100 * n + 50, " ".join(passage[1:])))
+    found = run(spark, docs, items)
+    assert found == brute_force(docs, items)
+    pairs = {row[:2] for row in found}
+    assert all((100 * n, n) in pairs for n, _ in items)
+    assert all((100 * n + 1 + at, n) in pairs for n in range(7, 13) for at in range(n))
+
+
 def test_empty_tables(spark, words):
     some = [(1, " ".join(words(20, 1)))]
     assert run(spark, [], some) == run(spark, some, []) == set()
