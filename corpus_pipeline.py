@@ -24,8 +24,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text is in one of the languages of the labelled ones.
-    Texts without letters go."""
-    model = language.fit_language(docs)
+    Texts without letters go.  Without any labelled text no language is unknown,
+    and all other documents stay."""
+    model = language.fit_language(docs, reject_unknown=True)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify_language(docs, model, docs.columns)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
 

@@ -10,7 +10,7 @@ scored with matrix products.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,9 @@ ORDERS = 4
 #: N-grams are hashed into this many presence flags.
 FLAGS = 1 << 15
 UNDETERMINED = "und"
+#: A text is in a known language if it is at least this part as familiar as the
+#: least familiar hundredth of that language's landmarks.
+FAMILIAR = 0.6
 #: Texts scored in one matrix product, and characters hashed at a time.
 ROWS, CHARS = 128, 1 << 20
 
@@ -34,6 +37,8 @@ class LanguageModel:
     landmarks: np.ndarray  # presence flags, one row per landmark, unit length
     weights: np.ndarray  # landmark similarity to language score
     sharpness: float
+    seen: np.ndarray | None = None  # n-grams of each language's landmarks
+    floors: np.ndarray | None = None  # least familiarity of a text in each language
 
 
 def presence(texts: list[str]) -> np.ndarray:
@@ -52,14 +57,37 @@ def presence(texts: list[str]) -> np.ndarray:
     return flags / np.maximum(size, 1)
 
 
+def familiarity(flags: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """How far the n-grams of each text are among those seen of each language:
+    1 if all that can be are, 0 if no more than by chance."""
+    held = (flags > 0).astype(np.float32)
+    size, known = held.sum(axis=1)[:, None], seen.sum(axis=1)[None, :]
+    chance = size * known / FLAGS
+    return (held @ seen.T - chance) / np.maximum(np.minimum(size, known) - chance, 1e-6)
+
+
+def familiar_floors(marks: list[np.ndarray]) -> np.ndarray:
+    """The floor of each language, from each of its landmarks against its others.
+    A language with a single landmark takes the lowest floor of the rest."""
+    floors = np.full(len(marks), np.nan)
+    for k, flags in enumerate(marks):
+        held = (flags > 0).astype(np.float32)
+        if len(held) > 1:
+            others = [(held.sum(axis=0) > row)[None].astype(np.float32) for row in held]
+            each = [familiarity(row[None], seen)[0, 0] for row, seen in zip(held, others)]
+            floors[k] = FAMILIAR * np.quantile(each, 0.01)
+    return np.nan_to_num(floors, nan=0.0 if np.isnan(floors).all() else np.nanmin(floors))
+
+
 def fit_language(
     documents: DataFrame, label: str = "lang", per_language: int = 400, landmarks: int = 48, max_chars: int = 20_000,
-    ridge: float = 0.1,
+    ridge: float = 0.1, reject_unknown: bool = False,
 ) -> LanguageModel:
     """Learn the languages of documents (doc_id, text, and a language label).
 
     At most per_language rows of each language are used, none over max_chars
     characters; the first landmarks of them are that language's landmarks.
+    With reject_unknown, texts unlike the landmarks of every language are "und".
     """
     sample = [(t, v) for t, v in labelled_sample(documents, documents, label, per_language, max_chars) if has_letter(t)]
     languages = sorted({v for _, v in sample})
@@ -78,7 +106,12 @@ def fit_language(
     margins = np.sort(features @ solved, axis=1)
     # The usual lead of the right language over the next maps to a score near 1.
     lead = np.median(margins[:, -1] - margins[:, -2]) if len(languages) > 1 else 1.0
-    return LanguageModel(languages, marks, (whiten @ solved).astype(np.float32), 5.0 / max(float(lead), 1e-6))
+    model = LanguageModel(languages, marks, (whiten @ solved).astype(np.float32), 5.0 / max(float(lead), 1e-6))
+    if not reject_unknown:
+        return model
+    own = np.split(marks, np.cumsum([len(texts[v][:landmarks]) for v in languages])[:-1])
+    seen = np.vstack([(flags > 0).any(axis=0) for flags in own]).astype(np.float32)
+    return replace(model, seen=seen, floors=familiar_floors(own))
 
 
 def has_letter(text: str | None) -> bool:
@@ -92,12 +125,16 @@ def classify(texts: Iterable[str | None], model: LanguageModel) -> tuple[list[st
     known = [i for i, t in enumerate(texts) if model.languages and has_letter(t)]
     for start in range(0, len(known), ROWS):
         rows = known[start : start + ROWS]
-        margins = presence([texts[i] for i in rows]) @ model.landmarks.T @ model.weights
+        flags = presence([texts[i] for i in rows])
+        margins = flags @ model.landmarks.T @ model.weights
         odds = np.exp(model.sharpness * (margins - margins.max(axis=1, keepdims=True)).astype(float))
         best = margins.argmax(axis=1)
         scores[rows] = 1 / odds.sum(axis=1)
         for i, k in zip(rows, best):
             names[i] = model.languages[k]
+        if model.floors is not None:
+            for k in np.flatnonzero((familiarity(flags, model.seen) < model.floors).all(axis=1)):
+                names[rows[k]], scores[rows[k]] = UNDETERMINED, 0.0
     return names, scores
 
 

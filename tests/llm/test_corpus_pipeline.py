@@ -24,6 +24,24 @@ def test_every_stage_takes_effect(spark):
     assert mixed.count() == mixed.select("doc_id", "copy").distinct().count() and mixed.agg({"copy": "max"}).first()[0] <= 3
 
 
+def test_only_texts_in_unlearned_languages_go(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("text rlike '[a-z]'").select("doc_id", "text", "lang")
+    # Sentences made up for the test.
+    foreign = [
+        "Никто не знал, что делать дальше, потому что время шло очень быстро, а люди всё ещё ждали ответа.",
+        "Nikt nie wiedział, co robić dalej, ponieważ czas płynął bardzo szybko, a ludzie wciąż czekali na odpowiedź.",
+    ]
+    more = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(foreign)], docs.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, stored(docs.union(more), "test-languages"), folder)
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == sorted(r.doc_id or 0 for r in docs.collect())
+
+
+def test_documents_stay_when_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "слова", None), (3, "12 + 3", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
+
+
 def test_empty_documents(spark, tmp_path):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
