@@ -34,10 +34,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate class."""
-    classes = near_duplicates.near_duplicates(docs)
-    dropped = classes.where("class_id != doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate class: that with the smallest doc_id.
+    Rows are told apart by a key of their own, since a doc_id may be missing or
+    repeated."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    classes = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    members = classes.where("n_links > 0").select(F.col("doc_id").alias("_row"), "class_id")
+    members = stored(members.join(rows.select("_row", "doc_id"), "_row"), "class-members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
+    kept = members.groupBy("class_id").agg(first).select("first._row")
+    dropped = members.join(kept, "_row", "left_anti").select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

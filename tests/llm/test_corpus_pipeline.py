@@ -42,6 +42,21 @@ def test_documents_stay_when_no_language_is_labelled(spark):
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
 
 
+def test_one_row_of_each_class_stays_with_repeated_and_missing_ids(spark, words):
+    texts = [words(200, seed) for seed in range(4)]
+    whole = [" ".join(t) for t in texts]
+    near = [" ".join([*t[:-1], "other"]) for t in texts]
+    rows = [(1, whole[0]), (1, whole[0]), (2, near[0])]  # the smallest id is repeated
+    rows += [(None, whole[1]), (None, whole[1]), (None, near[1])]  # no id at all
+    rows += [(None, whole[2]), (7, near[2]), (5, whole[2])]
+    rows += [(5, whole[3])]  # an id used twice for different texts
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()]
+    assert len(kept) == 4
+    assert {(1, whole[0]), (5, whole[2]), (5, whole[3])} < set(kept)
+    assert [t in (whole[1], near[1]) for i, t in kept if i is None] == [True]
+
+
 def test_empty_documents(spark, tmp_path):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
