@@ -46,6 +46,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def files_digest(table: DataFrame) -> str:
+    """A digest of the names, sizes and modification times of a table's files,
+    which changes when the table is refreshed in place."""
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return table.select(file.alias("file")).agg(
+        F.sha2(F.to_json(F.sort_array(F.collect_set("file"))), 256)).first()[0]
+
+
 def in_year_folders(path: str, feed: str, first_year: int, last_year: int) -> Column:
     """True for paths under ``<feed>/YYYY/`` with YYYY in the inclusive range.
 
