@@ -1,10 +1,15 @@
 """Every CSV file is read by its own header, whatever its name."""
 
+import pytest
+
 from marquee.functions.names import lower_camel, lower_camel_col
+from marquee.sources import csv_files
 from marquee.sources.csv_files import read_csv_feed
 
 
-def test_drifting_headers_under_unusual_names(spark, tmp_path):
+@pytest.mark.parametrize("most", [csv_files.BROADCAST_FILES, 3])
+def test_drifting_headers_under_unusual_names(spark, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(csv_files, "BROADCAST_FILES", most)
     files = {
         "a b.csv": 'Title,release_year\n"x\ny",2001\n',
         "50%25.csv": 'release_year,title\r\n2002,"a ""b"""\r\n',
@@ -24,6 +29,23 @@ def test_drifting_headers_under_unusual_names(spark, tmp_path):
     }
 
 
+def test_csv_rows_are_not_shuffled(spark, tmp_path):
+    for year in range(2010, 2016):
+        folder = tmp_path / str(year)
+        folder.mkdir()
+        (folder / "a.csv").write_text("title,year\nx,1\n" if year % 2 else "Year,Title\n1,x\n")
+    headers = csv_files.file_headers(spark, [f"{tmp_path}/*/*.csv"])
+    for rows in (
+        csv_files.read_ratings_years(spark, str(tmp_path), 2010, 2015),
+        read_csv_feed(spark, [f"{tmp_path}/*/*.csv"], headers=headers),
+    ):
+        plan = rows._jdf.queryExecution().sparkPlan().toString() + rows._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        above_scan = plan[: plan.index("FileScan csv")]
+        assert "Exchange" not in above_scan.replace("BroadcastExchange", "")
+        assert {(r.title, r.year) for r in rows.collect()} == {("x", "1")} and rows.count() == 6
+
+
 def test_names_as_data_and_as_text_agree(spark):
     names = ["release_year", " IMDB Rating ", "Runtime (min)", "startYear", "2nd value", "URL", "aBC d", "--", "", "x", "É a"]
     frame = spark.createDataFrame([(n,) for n in names], "name string")
