@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.tables import run_warehouse, write_table
-from marquee.plans import approx, audits, changes, matching, reports, runs, similar, star_schema
+from marquee.plans import approx, audits, changes, matching, reports, runs, similar, star_schema, timelines
 from marquee.plans.runs import ensure_databases
 from marquee.plans.gold import best_ratings, catalog_movies, conform_movies
 from marquee.plans.silver import clean_catalog, clean_ratings
@@ -413,6 +413,29 @@ def upsert_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.resumable_upsert(spark, root, base, _changes(spark, data_dir))
 
 
+# -------------------------------------------------------------- timelines ---
+
+def _show_events(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [feeds.read_table(spark, data_dir, t) for t in (feeds.CATALOG_CHANGES, feeds.WITHDRAWALS)]
+
+
+def rating_known_at_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalog change with the newest rating of its title delivered by then."""
+    return timelines.ratings_known_at_changes(
+        feeds.catalog_changes(spark, data_dir), silver_ratings(spark, data_dir), feeds.feed_files(spark, data_dir))
+
+
+def listed_at_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre: the most movies listed at the same time, and from when to when."""
+    return timelines.most_listed_at_once(
+        feeds.read_table(spark, data_dir, feeds.CATALOG), *_show_events(spark, data_dir))
+
+
+def change_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of changes and withdrawals per show, at most 30 days between two."""
+    return timelines.change_bursts(*_show_events(spark, data_dir))
+
+
 # ------------------------------------------------------------ stored sinks ---
 
 def sink_append_strict(spark: SparkSession, data_dir: str) -> DataFrame:

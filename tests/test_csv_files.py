@@ -3,13 +3,14 @@
 import pytest
 
 from marquee.functions.names import lower_camel, lower_camel_col
+from marquee.operators import lookup
 from marquee.sources import csv_files
 from marquee.sources.csv_files import read_csv_feed
 
 
-@pytest.mark.parametrize("most", [csv_files.BROADCAST_FILES, 3])
+@pytest.mark.parametrize("most", [lookup.BROADCAST_FILES, 3])
 def test_drifting_headers_under_unusual_names(spark, tmp_path, monkeypatch, most):
-    monkeypatch.setattr(csv_files, "BROADCAST_FILES", most)
+    monkeypatch.setattr(lookup, "BROADCAST_FILES", most)
     files = {
         "a b.csv": 'Title,release_year\n"x\ny",2001\n',
         "50%25.csv": 'release_year,title\r\n2002,"a ""b"""\r\n',
