@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.tables import run_warehouse, write_table
-from marquee.plans import approx, audits, changes, matching, reports, runs, similar, star_schema, timelines
+from marquee.plans import (
+    approx, audits, changes, cube, linking, matching, reports, runs, search, similar, star_schema, timelines,
+)
 from marquee.plans.runs import ensure_databases
 from marquee.plans.gold import best_ratings, catalog_movies, conform_movies
 from marquee.plans.silver import clean_catalog, clean_ratings
@@ -304,6 +306,20 @@ def title_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.title_fuzzy_match(best_ratings(silver_ratings(spark, data_dir)), _catalog_side(spark, data_dir))
 
 
+def linked_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of similar ratings and catalog titles with their chance of being one film."""
+    return linking.linked_titles(
+        best_ratings(silver_ratings(spark, data_dir)), catalog_movies(silver_catalog(spark, data_dir)))
+
+
+def gold_linked_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold in which movies without ratings take those of their most probable
+    match; stored as a table."""
+    gold = linking.gold_with_linked_ratings(
+        catalog_movies(silver_catalog(spark, data_dir)), best_ratings(silver_ratings(spark, data_dir)))
+    return _stored(spark, gold, "gold", "movies_linked")
+
+
 def director_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Director person ids grouped by shared name spellings."""
     return matching.director_identity_clusters(silver_ratings(spark, data_dir))
@@ -413,6 +429,18 @@ def upsert_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.resumable_upsert(spark, root, base, _changes(spark, data_dir))
 
 
+# ----------------------------------------------------------------- search ---
+
+#: What readers of the catalog look for most.
+SEARCHED_PHRASES = ["night harbor", "last kingdom", "silver lantern", "harbor", "so does the night"]
+
+
+def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best catalog records of each searched phrase, from a stored index."""
+    tables = search.store_index(spark, silver_catalog(spark, data_dir), run_warehouse(spark, "search"))
+    return search.search(spark, *tables, SEARCHED_PHRASES)
+
+
 # -------------------------------------------------------------- timelines ---
 
 def _show_events(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -452,6 +480,15 @@ def approx_distinct_titles_per_year(spark: SparkSession, data_dir: str) -> DataF
     return approx.distinct_titles_per_year(silver_catalog(spark, data_dir))
 
 
+def catalog_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct titles by any mix of year, certificate and type, from
+    stored summaries of each catalog file."""
+    wh = run_warehouse(spark, "cube")
+    name = wh.name("silver", "catalog_summaries")
+    cube.summarise_new_files(spark, feeds.bronze_catalog(spark, data_dir), name, wh.path("silver", "catalog_summaries"))
+    return cube.catalog_cube(spark.table(name))
+
+
 def approx_top_directors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heaviest ratings directors with approximate counts."""
     return approx.top_directors(silver_ratings(spark, data_dir))
