@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.tables import run_warehouse, write_table
 from marquee.plans import (
-    approx, audits, changes, cube, linking, matching, reports, runs, search, similar, star_schema, timelines,
+    approx, audits, changes, cube, forecast, linking, matching, people, recall, reports, runs, search, similar, star_schema, timelines,
 )
 from marquee.plans.runs import ensure_databases
 from marquee.plans.gold import best_ratings, catalog_movies, conform_movies
@@ -330,6 +330,15 @@ def title_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.title_rating_history(silver_ratings(spark, data_dir))
 
 
+# The newest ratings year, which the vote forecast looks ahead to.
+FORECAST_YEAR = 2025
+
+
+def next_year_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's votes forecast for the newest ratings year, beside the true ones."""
+    return forecast.forecast_votes(silver_ratings(spark, data_dir), FORECAST_YEAR)
+
+
 # ---------------------------------------------------------------- changes ---
 
 # Point in time of the catalog view: the state after the batch of 30 June 2025.
@@ -390,6 +399,19 @@ def gold_after_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(wh.name("gold", "movies"))
 
 
+def recall_ratings_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after taking back the ratings files delivered a year or more late; the
+    stored bronze and silver ratings lose their rows too."""
+    wh = run_warehouse(spark, "recall")
+    bronze, catalog = feeds.bronze_ratings(spark, data_dir), silver_catalog(spark, data_dir)
+    recall.store_layers(spark, wh, {("bronze", "ratings"): bronze})
+    recall.store_layers(spark, wh, {("silver", "ratings"): clean_ratings(spark.table(wh.name("bronze", "ratings")))})
+    gold = conform_movies(catalog, spark.table(wh.name("silver", "ratings")))
+    recall.store_layers(spark, wh, {("gold", "movies"): gold})
+    recall.recall_files(spark, wh, catalog, recall.files_delivered_late(feeds.feed_files(spark, data_dir)))
+    return spark.table(wh.name("gold", "movies"))
+
+
 def gold_movies_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each gold movie row with the change batches that began
     and ended it, stored as a table."""
@@ -412,6 +434,20 @@ def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(wh.name("gold", "movie_people"))
 
 
+def _credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star_schema.star_schema(gold_movies(spark, data_dir), silver_catalog(spark, data_dir))["movie_people"]
+
+
+def people_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directors and cast with the influence they have through shared movies."""
+    return people.people_influence(_credits(spark, data_dir))
+
+
+def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared movies between each person and the most credited one, and through whom."""
+    return people.collaboration_distance(_credits(spark, data_dir))
+
+
 def gold_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold rows added, removed or changed by the catalog upserts."""
     old, new = _gold_before_after(spark, data_dir)
