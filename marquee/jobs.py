@@ -456,13 +456,13 @@ def gold_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit the change batches one at a time into the batch log of this data
-    folder and return the committed state.  A run after a stopped one resumes
-    behind the last commit; if the catalog or the change feed has new files
-    since, a new log begins, since committed batches may have changed too."""
-    files = [feeds.files_digest(feeds.read_table(spark, data_dir, t)) for t in (feeds.CATALOG, feeds.CATALOG_CHANGES)]
-    root = lasting_root(spark, "upsert-log", data_dir, *files)
-    base = silver_catalog(spark, data_dir).drop("_sourceFile")
-    return changes.resumable_upsert(spark, root, base, _changes(spark, data_dir))
+    folder and return the committed state.  A run after a stopped one, or after new
+    batches have come, resumes behind the last commit.  A refreshed catalog, or other
+    rows in a committed batch, begin a new log."""
+    catalog = feeds.files_digest(feeds.read_table(spark, data_dir, feeds.CATALOG))
+    cleaned = _changes(spark, data_dir)
+    root = changes.open_log(spark, lasting_root(spark, "upsert-log", data_dir, catalog), cleaned)
+    return changes.resumable_upsert(spark, root, silver_catalog(spark, data_dir).drop("_sourceFile"), cleaned)
 
 
 # ----------------------------------------------------------------- search ---

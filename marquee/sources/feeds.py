@@ -48,10 +48,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def files_digest(table: DataFrame) -> str:
     """A digest of the names, sizes and modification times of a table's files,
-    which changes when the table is refreshed in place."""
-    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    return table.select(file.alias("file")).agg(
-        F.sha2(F.to_json(F.sort_array(F.collect_set("file"))), 256)).first()[0]
+    which changes when the table is refreshed in place.  Each file adds one hash."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = table.select(file.alias("file")).distinct()
+    return str(tuple(files.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()))
 
 
 def in_year_folders(path: str, feed: str, first_year: int, last_year: int) -> Column:

@@ -19,6 +19,8 @@ rewritten on replay, so a restart never double-counts.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,9 +49,16 @@ def classify(batch: DataFrame, earlier_progress: DataFrame, delay_days: int = WA
     changes = batch.dropDuplicates(["change_seq"]).select(
         "change_seq", "batch_no", "changed_at", F.to_date("changed_at").alias("day"))
     here = changes.groupBy("batch_no").agg(F.max("changed_at").alias("maxChangedAt"))
-    allb = earlier_progress.unionByName(here)
-    w = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
-    marks = allb.select("batch_no", F.max("maxChangedAt").over(w).alias("_seen"))
+    # A micro-batch has few delivery batches.  All earlier progress shrinks to one
+    # maximum before each of them, so the window never sees the history.
+    numbers = sorted(r["batch_no"] for r in here.select("batch_no").collect())
+    following = F.array_min(F.filter(F.array(*map(F.lit, numbers)).cast("array<bigint>"), lambda n: n > F.col("batch_no")))
+    before = earlier_progress.groupBy(following.alias("batch_no")).agg(F.max("maxChangedAt").alias("before"))
+    in_order = Window.orderBy("batch_no")
+    marks = here.join(before, "batch_no", "left").select("batch_no", F.greatest(
+        F.max("before").over(in_order),
+        F.max("maxChangedAt").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+    ).alias("_seen"))
     watermark = F.col("_seen") - F.expr(f"INTERVAL {delay_days} DAYS")
     day_end = F.to_timestamp_ntz(F.date_add("day", 1))
     return changes.join(marks, "batch_no").select(
@@ -79,6 +88,8 @@ def start_changes_per_day(spark: SparkSession, landing_root: str, schema: Struct
         tagged.groupBy("batch_no").agg(F.max("changed_at").alias("maxChangedAt")).write.mode(
             "overwrite").parquet(f"{out_root}/progress/{suffix}")
         tagged.unpersist()
+        _days_passed(s, out_root, batch_id, delay_days=WATERMARK_DELAY_DAYS).write.mode("overwrite").parquet(
+            f"{out_root}/final/{suffix}")
 
     writer = changes.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -92,12 +103,26 @@ def changes_per_day(spark: SparkSession, out_root: str) -> DataFrame:
                                     F.sum("late").cast("bigint").alias("late"))
 
 
-def final_days(spark: SparkSession, out_root: str, delay_days: int = WATERMARK_DELAY_DAYS) -> DataFrame:
-    """The days of :func:`changes_per_day` that the watermark has passed; no
-    later change is added to their on-time count."""
-    seen = spark.read.parquet(f"{out_root.rstrip('/')}/progress").agg(F.max("maxChangedAt").alias("seen"))
-    passed = F.to_timestamp_ntz(F.date_add("day", 1)) <= F.col("seen") - F.expr(f"INTERVAL {delay_days} DAYS")
-    return changes_per_day(spark, out_root).join(F.broadcast(seen), passed).drop("seen")
+def _days_passed(spark: SparkSession, out_root: str, batch_id: int, delay_days: int) -> DataFrame:
+    """On-time counts of the days whose end the watermark passed in this micro-batch.
+    No later change is added to them."""
+    def watermark(before: int):
+        seen = _progress(spark, out_root, before).agg(F.max("maxChangedAt")).first()[0]
+        return seen and seen - dt.timedelta(days=delay_days)
+
+    earlier, now = watermark(batch_id), watermark(batch_id + 1)
+    end = F.to_timestamp_ntz(F.date_add("day", 1))
+    passed = F.lit(False) if now is None else end <= F.lit(str(now)).cast("timestamp_ntz")
+    if earlier is not None:
+        passed &= end > F.lit(str(earlier)).cast("timestamp_ntz")
+    daily = spark.read.parquet(f"{out_root}/daily").where(F.col(BATCH_COLUMN) <= batch_id)
+    return daily.where(passed).groupBy("day").agg(F.sum("onTime").cast("bigint").alias("onTime")).where("onTime > 0")
+
+
+def final_days(spark: SparkSession, out_root: str) -> DataFrame:
+    """The days that are over for good, each with its final on-time count.  Days
+    whose first change came late are not among them."""
+    return spark.read.parquet(f"{out_root.rstrip('/')}/final").select("day", "onTime")
 
 
 def late_changes(spark: SparkSession, out_root: str) -> DataFrame:
