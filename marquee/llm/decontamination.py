@@ -24,6 +24,10 @@ MASKS_FROM = {1: ((0,),), 2: ((0, 1),), 3: ((0, 1, 2),), 4: ((0, 1, 2, 3),), 5:
 WHOLE = 4
 #: Benchmark seeds up to this number (about 50 MB) are broadcast.
 BROADCAST_SEEDS = 2_000_000
+#: Hits up to this number (about 200 MB) are broadcast, so that no text is shuffled.
+BROADCAST_HITS = 2_000_000
+#: Chance matches of an item per document from which it says nothing about a leak.
+BY_CHANCE = 1e-4
 
 
 def words(text: str = "text") -> Column:
@@ -90,7 +94,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Where the seed is the whole item all hits are alike, and the first one will do.
     place = F.expr("IF(whole, hash, first_word)").alias("place")
     hits = stored(hits.groupBy("doc_id", "item_id", place).agg(F.min("first_word").alias("first_word")).drop("place"), "seed-hits")
-    near = hits.join(items.withColumnRenamed("words", "item"), "item_id").join(documents, "doc_id")
+    if hits.count() <= BROADCAST_HITS:
+        hits = F.broadcast(hits)
+    near = documents.join(hits, "doc_id").join(items.withColumnRenamed("words", "item"), "item_id")
     return (
         near.withColumn(
             "same", F.expr("transform(item, (w, i) -> CAST(coalesce(get(words, first_word + i) = w, false) AS int))")
@@ -114,6 +120,30 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def telling_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The benchmark rows whose text hardly stands in a document by chance.
+
+    If words followed each other at random, as often as documents use them, an item
+    of few common words would turn up in many texts that never saw the benchmark.
+    Items of WINDOW words or more are always telling; the words of the documents are
+    counted only if there are shorter ones.
+    """
+    short = benchmark.select("item_id", words().alias("words")).where(f"size(words) BETWEEN 1 AND {WINDOW - 1}")
+    short = short.select("item_id", F.explode("words").alias("word"))
+    if short.isEmpty():
+        return benchmark
+    asked = short.select("word").distinct()
+    every = documents.select(F.explode(words()).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("times"))
+    every = stored(every, "word-counts")
+    total, texts = every.agg(F.sum("times")).first()[0] or 1, documents.count() or 1
+    rare = F.log(F.coalesce("times", F.lit(1)) / total)
+    common = (
+        short.join(asked.join(every, "word", "left"), "word").groupBy("item_id").agg(F.sum(rare).alias("chance"))
+        .where(F.exp("chance") * total / texts > BY_CHANCE)
+    )
+    return benchmark.join(common, "item_id", "left_anti")
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of the benchmark."""
     return contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

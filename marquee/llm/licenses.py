@@ -8,7 +8,9 @@ the whole notice with a bounded number of errors.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import ahocorasick
@@ -93,16 +95,15 @@ class NoticeSearch:
                 if match:
                     found[number, match.start(), match.end()] = sum(match.fuzzy_counts)
                     searched[number] = match.end()
-        matches = [
-            (
-                self.patterns[number][0].label,
-                line.count(" ", 0, start),
-                line.count(" ", start, stop) + 1,
-                errors,
-                1 - errors / len(self.patterns[number][0].words),
-            )
-            for (number, start, stop), errors in sorted(found.items())
-        ]
+        if not found:
+            return len(words), []
+        starts = list(accumulate((len(word) + 1 for word in words), initial=0))
+        matches = []
+        for (number, start, stop), errors in sorted(found.items()):
+            notice, first = self.patterns[number][0], bisect_right(starts, start) - 1
+            # A match may begin or end with a space, which counts as one more word.
+            size = bisect_right(starts, stop) - bisect_right(starts, start) + 1
+            matches.append((notice.label, first, size, errors, 1 - errors / len(notice.words)))
         return len(words), matches
 
 

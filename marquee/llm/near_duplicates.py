@@ -209,6 +209,12 @@ def verifier(similarity: float):
             # A repeated or reused doc_id may have brought another text along.
             keys = rows.column("key").to_pylist()
             right_text = [xxhash.xxh3_128_digest(w.tobytes()) == k for w, k in zip(words, keys)]
+            # Repeated rows bring the same text along more than once.
+            seen: set[tuple[int, int]] = set()
+            for row, at in enumerate(zip(np.cumsum(_starts(rows)).tolist(), rows.column("member").to_pylist())):
+                right_text[row] = right_text[row] and at not in seen
+                if right_text[row]:
+                    seen.add(at)
             sets = [shingles(w) for w, ok in zip(words, right_text) if ok]
             rows = rows.filter(pa.array(right_text, pa.bool_()))
             if not rows.num_rows:

@@ -63,3 +63,27 @@ def test_empty_documents(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, docs, folder), "test-empty")
         assert docs.count() == 0
+
+
+def test_columns_named_like_results_pass_through(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr(
+        "*", "-5 AS score", "'mine' AS size", "'mine' AS lang_pred", "-7 AS copy", "'mine' AS target", "'mine' AS doc_at")
+    columns = docs.columns
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, folder), "test-names")
+        assert docs.columns[: len(columns)] == columns
+        own = docs.select("score", "size", "lang_pred", "copy", "target", "doc_at").distinct().collect()
+        assert [tuple(r) for r in own] == [(-5, "mine", "mine", -7, "mine", "mine")]
+    assert docs.columns[len(columns) :] == ["copy_"]
+
+
+def test_benchmark_texts_go_without_an_id_and_common_words_stay(spark, words, tmp_path):
+    item = words(30, 5)
+    items = [(1, " ".join(item)), (2, "w7"), (3, "unheard of riddle")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(i, " ".join(words(300, i, vocabulary=50))) for i in range(40)]
+    leaked = [(None, " ".join([*words(50, 90), *item])), (77, " ".join([*item, "end"])), (78, "an unheard of riddle " + rows[0][1])]
+    docs = spark.createDataFrame(rows + leaked + [(None, None), (None, "clean")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(str, kept)) == sorted(map(str, docs.collect()[:40] + docs.collect()[43:]))

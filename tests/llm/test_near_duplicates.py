@@ -64,6 +64,15 @@ def test_repeated_rows_and_missing_ids(spark):
     assert sorted(got, key=str) == sorted([(4, 4, 2), (4, 4, 2), (None, 4, 2), (None, None, 0), (9, 9, 0)], key=str)
 
 
+def test_repeated_rows_count_once_beside_near_copies(spark, words):
+    base = words(200, 1)
+    near = " ".join(edited(base, {50}))
+    got = result(spark, [(1, " ".join(base)), (1, " ".join(base)), (2, near)]).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 1, 2), (1, 1, 2), (2, 1, 2)]
+    got = result(spark, [(1, " ".join(base)), (2, near), (2, near), (2, near)]).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 1, 3), (2, 1, 3), (2, 1, 3), (2, 1, 3)]
+
+
 def test_empty_table(spark):
     assert result(spark, []).collect() == []
 
