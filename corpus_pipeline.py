@@ -8,18 +8,25 @@ back before the next one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import decontamination, language, mixing, near_duplicates, quality
 from marquee.llm.store import stored, table
 
 
+def whole(docs: DataFrame, *beside: str | Column) -> DataFrame:
+    """The documents as one column each, so that columns the operators add never
+    meet columns of the same names, beside what the operators need."""
+    return docs.select(F.struct(*docs.columns).alias("_document"), *beside)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality model, learnt from the labels, rates good.
     NULL and empty texts go."""
     model = quality.fit_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
-    return quality.score_quality(docs, model, docs.columns).where(F.col("score") >= quality.GOOD_SCORE).select(docs.columns)
+    scored = quality.score_quality(whole(docs, "text"), model, ["_document"])
+    return scored.where(F.col("score") >= quality.GOOD_SCORE).select("_document.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,8 +36,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = language.fit_language(docs, reject_unknown=True)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify_language(docs, model, docs.columns)
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    found = language.identify_language(whole(docs, "text"), model, ["_document"])
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("_document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,15 +55,23 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    found = decontamination.contaminated(docs, table(spark, folder, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents without a passage of the benchmark.  Texts decide, not ids, which may
+    be missing.  Items of few common words, found in many texts by chance, drop none."""
+    items = decontamination.telling_items(docs, table(spark, folder, "benchmark"))
+    found = decontamination.contaminated(docs.select(F.xxhash64("text").alias("doc_id"), "text"), items)
+    leaked = found.select(F.col("doc_id").alias("_text")).distinct()
+    return docs.join(leaked, F.xxhash64(docs["text"]) == leaked["_text"], "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document as often as the mix takes it, numbered by copy."""
-    mixed = mixing.mix(docs).where("copies > 0")
-    return mixed.select(*docs.columns, F.explode(F.expr("sequence(1, copies)")).alias("copy"))
+    """Every document as often as the mix takes it, numbered by copy.  The number is
+    called copy, with underscores added where a column of that name exists."""
+    order, number = F.xxhash64("doc_id", "text").alias("doc_id"), "copy"
+    while number in docs.columns:
+        number += "_"
+    mixed = mixing.mix(whole(docs, order, "source", mixing.word_count().alias("_words")), F.col("_words"))
+    copies = F.explode(F.expr("sequence(1, copies)")).alias(number)
+    return mixed.where("copies > 0").select("_document.*", copies)
 
 
 STAGES = [
