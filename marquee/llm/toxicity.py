@@ -3,12 +3,14 @@
 Terms are words and word beginnings, since insults are inflected.  Besides a
 weight per term the machine learns a short vector per term, whose products
 give every pair of terms its own weight: two mild terms can be toxic together
-and a harsh one harmless beside another.
+and a harsh one harmless beside another.  Every term that some labelled texts
+share is in the model; texts are kept as lists of the terms they have.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -23,8 +25,14 @@ from marquee.llm.training import labelled_sample, sigmoid
 
 WORD = re.compile(r"\w+")
 BEGINNINGS = range(4, 9)
-#: Terms are hashed into this many slots; TERMS of them enter the model.
-SLOTS, TERMS, FACTORS = 1 << 22, 256, 8
+#: Terms are hashed into this many slots.
+SLOTS, FACTORS = 1 << 22, 8
+#: Terms of fewer labelled texts say more about those texts than about toxicity.
+LEAST_TEXTS = 5
+#: Deviations between the labels at which a term counts in full, and the share that all do.
+FULL_TRUST, LEAST_TRUST = 10, 0.1
+#: Texts per training step.
+TOGETHER = 256
 TOXIC_SCORE = 0.7
 
 
@@ -36,6 +44,32 @@ class ToxicityModel:
     factors: np.ndarray
 
 
+@dataclass(frozen=True)
+class Texts:
+    """Terms and their rates, text after text; starts has where each one begins."""
+
+    terms: np.ndarray
+    rates: np.ndarray
+    starts: np.ndarray
+
+    def pick(self, rows: np.ndarray) -> Texts:
+        sizes = np.diff(self.starts)[rows]
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        at = np.arange(starts[-1]) + np.repeat(self.starts[rows] - starts[:-1], sizes)
+        return Texts(self.terms[at], self.rates[at], starts)
+
+    def among(self, slots: np.ndarray) -> Texts:
+        """The same texts with these terms only, given by their place in slots."""
+        place = np.minimum(np.searchsorted(slots, self.terms), max(0, len(slots) - 1))
+        known = slots[place] == self.terms if len(slots) else np.zeros(len(place), bool)
+        return Texts(place[known], self.rates[known], np.concatenate([[0], np.cumsum(known)])[self.starts])
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """The sum over each text's terms of the values given per term."""
+        total = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0, dtype=np.float64)])
+        return total[self.starts[1:]] - total[self.starts[:-1]]
+
+
 class Terms(dict):
     """Slots of the terms of a word, remembered for a bounded number of words.
     With known slots, their places among those, and no others."""
@@ -55,67 +89,83 @@ class Terms(dict):
         return value
 
 
-def term_rates(texts: Iterable[str | None], terms: Terms, width: int) -> np.ndarray:
-    """One row per text: how often each term occurs, for the text's length."""
-    rows = []
+def term_rates(texts: Iterable[str | None], terms: Terms) -> Texts:
+    """How often each text has each of its terms, for the text's length."""
+    found, rates, sizes = [], [], [0]
     for text in texts:
         words = WORD.findall((text or "").lower())
-        found = [slot for word in words for slot in terms[word]]
-        rows.append(np.bincount(found, minlength=width) * (300 / (len(words) + 20)) if found else np.zeros(width))
-    return np.log1p(np.array(rows, dtype=np.float32).reshape(len(rows), width))
-
+        count = Counter(slot for word in words for slot in terms[word])
+        found += count
+        rates += [n * (300 / (len(words) + 20)) for n in count.values()]
+        sizes.append(len(count))
+    return Texts(np.array(found, np.int64), np.log1p(np.array(rates, np.float64)), np.cumsum(sizes))
 
-def telling_slots(texts: list[str], labels: np.ndarray) -> np.ndarray:
-    """The slots whose presence differs most between the two labels."""
-    terms = Terms()
-    present = {y: np.zeros(SLOTS) for y in (0, 1)}
-    for text, label in zip(texts, labels):
-        slots = {s for w in WORD.findall(text.lower()) for s in terms[w]}
-        present[int(label)][list(slots)] += 1
-    count = {y: max(1, int((labels == y).sum())) for y in (0, 1)}
-    spread = np.sqrt((present[0] + present[1] + 1) / len(labels) * (1 / count[0] + 1 / count[1]))
-    lead = np.abs(present[1] / count[1] - present[0] / count[0]) / spread
-    lead[present[0] + present[1] < 5] = 0
-    return np.sort(np.argsort(-lead, kind="stable")[:TERMS])
 
-
-def margins(rates: np.ndarray, bias: float, weights: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    pairs = (rates @ factors) ** 2 - (rates * rates) @ (factors * factors)
-    return bias + rates @ weights + 0.5 * pairs.sum(axis=1)
+def margins(texts: Texts, bias: float, weights: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The bias, the weight of every term, and the product of every pair's vectors."""
+    spread = texts.rates[:, None] * factors[texts.terms]
+    pairs = texts.sums(spread) ** 2 - texts.sums(spread**2)
+    return bias + texts.sums(texts.rates * weights[texts.terms]) + 0.5 * pairs.sum(axis=1)
 
 
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, label: str = "toxic", per_label: int = 3000, max_chars: int = 20_000,
-    steps: int = 300, decay: float = 1e-4,
+    rounds: int = 15, decay: float = 1e-4,
 ) -> ToxicityModel:
     """Learn from documents (doc_id, text) that labels (doc_id, label) marks 1
     for toxic or 0 for clean.  At most per_label rows of each label are used,
     none over max_chars characters.
     """
     sample = labelled_sample(documents, labels, label, per_label, max_chars)
-    texts, y = [t for t, _ in sample], np.array([v for _, v in sample], dtype=np.float32)
-    if not sample:
+    return learn([t for t, _ in sample], np.array([v for _, v in sample], dtype=float), rounds, decay)
+
+
+def telling(texts: Texts, y: np.ndarray, size: int) -> np.ndarray:
+    """How far the labels bear each term out on its own, from LEAST_TRUST to 1.
+
+    Terms are learnt at this scale, so those that say nothing alone change the
+    outcome only where pairs call for it.
+    """
+    label, count = np.repeat(y, np.diff(texts.starts)), np.array([max(1, (y == k).sum()) for k in (0, 1)])
+    clean, toxic = (np.bincount(texts.terms[label == k], minlength=size) for k in (0, 1))
+    share = (clean + toxic + 1) / (len(y) + 2)
+    lead = np.abs(toxic / count[1] - clean / count[0]) / np.sqrt(share * (1 - share) * (1 / count).sum())
+    return np.clip(lead / FULL_TRUST, LEAST_TRUST, 1)
+
+
+def learn(labelled: list[str], y: np.ndarray, rounds: int = 15, decay: float = 1e-4) -> ToxicityModel:
+    """The machine for texts with label 1 or 0, after so many rounds over all of them."""
+    if not labelled:
         return ToxicityModel(np.zeros(0, int), -10.0, np.zeros(0), np.zeros((0, FACTORS)))
-    slots = telling_slots(texts, y)
-    rates = term_rates(texts, Terms(slots), len(slots))
-    squares = rates * rates
-    start = np.random.default_rng(0).normal(0, 0.05, (len(slots), FACTORS))
-    values = [np.zeros(1, np.float32), np.zeros(len(slots), np.float32), start.astype(np.float32)]
+    hashed = term_rates(labelled, Terms())
+    seen, times = np.unique(hashed.terms, return_counts=True)
+    slots, noise = seen[times >= LEAST_TEXTS], np.random.default_rng(0)
+    texts = hashed.among(slots)
+    trust = telling(texts, y, len(slots))
+    texts = Texts(texts.terms, texts.rates * trust[texts.terms], texts.starts)
+    values = [np.zeros(1), np.zeros(len(slots)), noise.normal(0, 0.05, (len(slots), FACTORS))]
     means, scales = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
-    for step in range(1, steps + 1):  # Adam on the logistic loss
-        bias, weights, factors = values
-        error = (sigmoid(margins(rates, bias[0], weights, factors)) - y) / len(y)
-        slopes = [
-            error.sum(keepdims=True),
-            rates.T @ error + decay * weights,
-            rates.T @ (error[:, None] * (rates @ factors)) - (squares.T @ error)[:, None] * factors + decay * factors,
-        ]
-        for k, slope in enumerate(slopes):
-            means[k] = 0.9 * means[k] + 0.1 * slope
-            scales[k] = 0.99 * scales[k] + 0.01 * slope**2
-            move = (means[k] / (1 - 0.9**step)) / (np.sqrt(scales[k] / (1 - 0.99**step)) + 1e-8)
-            values[k] = (values[k] - 0.03 * move).astype(np.float32)
-    return ToxicityModel(slots, float(values[0][0]), values[1], values[2])
+    step = 0
+    for _ in range(rounds):
+        order = noise.permutation(len(y))
+        for rows in np.array_split(order, -(-len(y) // TOGETHER)):
+            some, step = texts.pick(rows), step + 1
+            bias, weights, factors = values
+            error = (sigmoid(margins(some, bias[0], weights, factors)) - y[rows]) / len(rows)
+            own, sizes = factors[some.terms], np.diff(some.starts)
+            pull = some.rates * np.repeat(error, sizes)
+            others = np.repeat(some.sums(some.rates[:, None] * own), sizes, axis=0) - some.rates[:, None] * own
+            slopes = [
+                error.sum(keepdims=True),
+                np.bincount(some.terms, pull, len(slots)) + decay * weights,
+                np.stack([np.bincount(some.terms, pull * others[:, f], len(slots)) for f in range(FACTORS)], axis=1) + decay * factors,
+            ]
+            for k, slope in enumerate(slopes):  # Adam on the logistic loss
+                means[k] = 0.9 * means[k] + 0.1 * slope
+                scales[k] = 0.99 * scales[k] + 0.01 * slope**2
+                values[k] = values[k] - 0.01 * (means[k] / (1 - 0.9**step)) / (np.sqrt(scales[k] / (1 - 0.99**step)) + 1e-8)
+    weights, factors = values[1] * trust, values[2] * trust[:, None]
+    return ToxicityModel(slots, float(values[0][0]), weights.astype(np.float32), factors.astype(np.float32))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
@@ -132,8 +182,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: list[str])
         terms = Terms(model.slots)
         for batch in batches:
             texts = batch.column("_text").to_pylist()
-            rates = term_rates(texts, terms, len(model.slots))
-            scores = sigmoid(margins(rates, model.bias, model.weights, model.factors)).astype(float)
+            scores = sigmoid(margins(term_rates(texts, terms), model.bias, model.weights, model.factors))
             scores[[not (t and WORD.search(t)) for t in texts]] = 0
             yield pa.RecordBatch.from_arrays([*batch.select(columns).columns, pa.array(scores)], [*columns, "score"])
 

@@ -1,7 +1,9 @@
 """Held-out accuracy of the learnt models, and their answers for odd rows."""
 
 import os
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def test_toxicity(spark, folder, odd):
     caught, wrong = held_out_rates(spark, toxicity.document_toxicity(spark, folder), folder, "toxic")
     assert caught >= 0.85 and wrong <= 0.01
     documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
-    model = toxicity.fit_toxicity(documents, labels, steps=20)
+    model = toxicity.fit_toxicity(documents, labels, rounds=2)
     got = toxicity.score_toxicity(odd.drop("score"), model, ["doc_id"]).collect()
     assert len(got) == len(ODD) and all(0 <= r.score <= 1 for r in got)
     assert {r.score for r in got if r.doc_id in (1, 2, 3)} == {0}
@@ -53,12 +55,33 @@ def test_toxicity(spark, folder, odd):
 
 
 def test_factorization_machine_equals_the_sum_over_all_pairs():
-    import numpy as np
-
     noise = np.random.default_rng(3)
-    x, w, v = noise.random((4, 6)), noise.random(6), noise.random((6, 3))
-    want = [0.5 + r @ w + sum(v[i] @ v[j] * r[i] * r[j] for i in range(6) for j in range(i)) for r in x]
-    assert np.allclose(toxicity.margins(x, 0.5, w, v), want)
+    w, v = noise.random(9), noise.random((9, 3))
+    held = [[0, 3, 8], [], [5], [1, 2, 4, 7]]
+    rates = [noise.random(len(terms)) for terms in held]
+    texts = toxicity.Texts(np.array(sum(held, []), int), np.concatenate(rates), np.array([0, 3, 3, 4, 8]))
+    want = [
+        0.5 + sum(x * w[i] for i, x in zip(terms, r))
+        + sum(v[i] @ v[j] * r[a] * r[b] for a, i in enumerate(terms) for b, j in enumerate(terms) if b < a)
+        for terms, r in zip(held, rates)
+    ]
+    assert np.allclose(toxicity.margins(texts, 0.5, w, v), want)
+    assert np.allclose(toxicity.margins(texts.pick(np.array([3, 1])), 0.5, w, v), [want[3], want[1]])
+
+
+def test_toxic_pairs_of_harmless_words_are_learnt():
+    def texts(count, seed):
+        pick, rows, labels = random.Random(seed), [], []
+        for _ in range(count):  # made up: only which two words stand together matters
+            pair = pick.choice(["alpha", "beta"]), pick.choice(["gamma", "delta"])
+            rows.append(" ".join(pick.sample([*pair, *(f"w{pick.randrange(300)}" for _ in range(20))], 22)))
+            labels.append(float(pair in (("alpha", "gamma"), ("beta", "delta"))))
+        return rows, np.array(labels)
+
+    model = toxicity.learn(*texts(3000, 1))
+    rows, labels = texts(1000, 2)
+    found = toxicity.margins(toxicity.term_rates(rows, toxicity.Terms(model.slots)), model.bias, model.weights, model.factors) > 0
+    assert (found == labels).mean() >= 0.95
 
 
 def test_language(spark, folder, odd):
