@@ -31,8 +31,8 @@ SLOTS, FACTORS = 1 << 22, 8
 LEAST_TEXTS = 5
 #: Deviations between the labels at which a term counts in full, and the share that all do.
 FULL_TRUST, LEAST_TRUST = 10, 0.1
-#: Texts per training step.
-TOGETHER = 256
+#: Texts per training step, and texts scored at a time.
+TOGETHER = 128
 TOXIC_SCORE = 0.7
 
 
@@ -182,7 +182,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: list[str])
         terms = Terms(model.slots)
         for batch in batches:
             texts = batch.column("_text").to_pylist()
-            scores = sigmoid(margins(term_rates(texts, terms), model.bias, model.weights, model.factors))
+            few = [texts[i : i + TOGETHER] for i in range(0, len(texts), TOGETHER)]  # bounds the memory for terms
+            parts = [margins(term_rates(some, terms), model.bias, model.weights, model.factors) for some in few]
+            scores = sigmoid(np.concatenate([*parts, np.zeros(0)]))
             scores[[not (t and WORD.search(t)) for t in texts]] = 0
             yield pa.RecordBatch.from_arrays([*batch.select(columns).columns, pa.array(scores)], [*columns, "score"])
 
