@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,28 +31,45 @@ class PieceCounts(dict):
         self.tokenizer, self.characters = tokenizer, 0
 
     def learn(self, pieces: set[str]) -> None:
-        batch, size = [], 0
-        for piece in pieces:
+        """Encode these pieces in batches of BATCH_BYTES or a little more, all alike."""
+        sizes = [len(piece.encode("utf-8", "replace")) for piece in pieces]
+        share = sum(sizes) / max(1, sum(sizes) // BATCH_BYTES)
+        batch, filled = [], 0
+        for piece, size in zip(pieces, sizes):
             batch.append(piece)
-            size += len(piece.encode("utf-8", "replace"))
-            if size >= BATCH_BYTES:
+            filled += size
+            if filled >= share:
                 self._encode(batch)
-                batch, size = [], 0
-        self._encode(batch)
+                batch, filled = [], 0
+        if batch:
+            self._encode(batch)
 
     def _encode(self, batch: list[str]) -> None:
         for piece, found in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
             self[piece] = len(found)
             self.characters += len(piece)
 
-    def count(self, texts: list[str]) -> Iterator[int]:
-        for text in texts:
+    def count(self, texts: list[str]) -> np.ndarray:
+        """Tokens of each text.  New pieces wait until those of several texts
+        fill a batch, or until one long text has filled it alone."""
+        totals = np.zeros(len(texts), np.int64)
+        waiting: list[tuple[int, str]] = []
+        size = 0
+        for number, text in enumerate(texts):
             pieces = PIECE.findall(text)
-            self.learn({p for p in pieces if p not in self})
-            yield sum(map(self.__getitem__, pieces))
-            if self.characters > REMEMBERED:
-                self.clear()
-                self.characters = 0
+            new = [p for p in pieces if p not in self]
+            totals[number] = sum(map(self.get, pieces, repeat(0)))
+            waiting += zip(repeat(number), new)
+            size += sum(map(len, new))
+            if size >= BATCH_BYTES or number == len(texts) - 1:
+                self.learn({piece for _, piece in waiting})
+                for owner, piece in waiting:
+                    totals[owner] += self[piece]
+                waiting, size = [], 0
+                if self.characters > REMEMBERED:
+                    self.clear()
+                    self.characters = 0
+        return totals
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, keep: list[str]) -> DataFrame:
@@ -73,7 +91,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, keep: list[str]) ->
         tokenizer.no_padding()
         counts = PieceCounts(tokenizer)
         for batch in batches:
-            tokens = np.fromiter(counts.count([t or "" for t in batch.column("_text").to_pylist()]), np.int64, batch.num_rows)
+            tokens = counts.count([t or "" for t in batch.column("_text").to_pylist()])
             yield pa.RecordBatch.from_arrays([*batch.select(columns).columns, pa.array(tokens)], [*columns, "n_tokens"])
 
     return documents.select(*columns, F.col("text").alias("_text")).mapInArrow(run, schema)
