@@ -1,9 +1,9 @@
 """Near-duplicate documents: a Jaccard join over word 5-grams.
 
-Every text becomes a forest of sorted prefix tries: each tree holds the text's
-MinHash values in its own order, and texts that agree on a long enough prefix
-of one tree are compared.  The prefix starts at its full length and is
-shortened until a pair at the threshold is found with the target probability.
+Every text has a band of MinHash values in each of several trees, kept as one
+hash, and texts that agree on a whole band are compared.  Bands are as long as
+they can be while a pair at the threshold is still found with the target
+probability.
 Pairs found are verified on their exact 5-gram sets.
 
 Identical texts are joined once, as a class.  Members of a crowded trie node
