@@ -1,8 +1,9 @@
 """Exact search for the most similar vectors with a vector-approximation file.
 
-Every component is quantised into a few cells.  A scan of the cells alone
-bounds each score from above; the exact vectors are then read from the highest
-bound down, until no bound is left that could still change the best k.
+Every vector is also kept as one byte per component, its cell, next to its own
+lowest value and cell width.  A scan of the cells alone bounds each score from
+both sides.  Exact vectors are read only where the bounds over the whole table
+leave open whether the vector is among the best k.
 """
 
 from __future__ import annotations
@@ -14,13 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.store import stored, table
+from marquee.llm.store import table
 
-CELLS = 16
+#: Cells per vector: one byte tells them apart.
+CELLS = 256
 #: Queries and candidates per block.
 QUERY_BLOCK, CANDIDATE_BLOCK = 512, 4096
-#: Exact vectors read at a time for a query.
-READ = 32
 
 
 def integer_vectors(vectors: DataFrame) -> DataFrame:
@@ -33,84 +33,111 @@ def integer_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
-def blocks(vectors: DataFrame, rows: int) -> DataFrame:
-    """Vectors of one length packed into blocks of about this many rows."""
-    groups = max(1, -(-vectors.count() // rows))
-    return (
-        vectors.withColumns({"width": F.size("vector"), "block": F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")})
-        .groupBy("width", "block")
-        .agg(F.collect_list("vec_id").alias("ids"), F.flatten(F.collect_list("vector")).alias("cells"))
-    )
-
-
-def best_of_block(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
-    """(query row, vector row, score) of each query's k best vectors here."""
-    low, high = vectors.min(axis=0), vectors.max(axis=0)
-    width = np.maximum((high - low) / CELLS, 1e-9)
-    cells = np.clip((vectors - low) // width, 0, CELLS - 1).astype(np.uint8)
-    # The upper or lower edge of a cell bounds the product, by the query's sign.
-    floor, ceiling = low + cells * width, low + (cells + 1) * width
-    bounds = np.maximum(queries, 0) @ ceiling.T + np.minimum(queries, 0) @ floor.T
-    slack = 1e-6 * (1 + np.abs(bounds).max())
-    bounds[own[:, None] == ids[None, :]] = -np.inf
-    for q, bound in enumerate(bounds):
-        order = np.argsort(-bound, kind="stable")
-        best = np.empty((0, 3))
-        for start in range(0, len(order), READ):
-            if not np.isfinite(bound[order[start]]):
-                break
-            if len(best) == k and bound[order[start]] + slack < best[-1, 0]:
-                break
-            rows = order[start : start + READ]
-            rows = rows[np.isfinite(bound[rows])]
-            read = np.column_stack([vectors[rows] @ queries[q], ids[rows], rows])
-            best = np.vstack([best, read])
-            best = best[np.lexsort((best[:, 1], -best[:, 0]))][:k]
-        for score, _, row in best:
-            yield q, int(row), int(score)
+def approximate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vector's cells.  A component lies from low + cell * step up to, but
+    not including, low + (cell + 1) * step; a step of 1 makes it exact."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = batch.column("vector").flatten().to_numpy()
+        ends = np.cumsum(batch.column("vector").value_lengths().to_numpy())
+        starts = np.append(0, ends[:-1])
+        low, high = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
+        step = (high - low) // CELLS + 1
+        width = ends - starts
+        cells = ((values - np.repeat(low, width)) // np.repeat(step, width)).astype(np.uint8)
+        places = pa.py_buffer(np.append(0, ends).astype(np.int32))
+        packed = pa.Array.from_buffers(pa.binary(), len(ends), [None, places, pa.py_buffer(cells)])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("vec_id"), pa.array(width.astype(np.int32)), pa.array(low), pa.array(step), packed],
+            ["vec_id", "width", "low", "step", "cells"],
+        )
+
+
+def open_candidates(queries: np.ndarray, own: np.ndarray, ids: np.ndarray, low: np.ndarray, step: np.ndarray, cells: np.ndarray, k: int):
+    """(query row, vector row, lower bound, upper bound) of the vectors that may
+    be among a query's k best of this block, whose ids ascend."""
+    least = (queries @ cells.T.astype(float)) * step + queries.sum(axis=1)[:, None] * low
+    lower = least + np.minimum(queries, 0).sum(axis=1)[:, None] * (step - 1)
+    upper = least + np.maximum(queries, 0).sum(axis=1)[:, None] * (step - 1)
+    lower[own[:, None] == ids] = upper[own[:, None] == ids] = -np.inf
+    k = min(k, len(ids))
+    kth = np.partition(lower, len(ids) - k, axis=1)[:, len(ids) - k, None]
+    # Of the vectors tied at the kth lower bound, those with the smallest ids count.
+    tied = k - (lower > kth).sum(axis=1)[:, None]
+    last = np.argmax(np.cumsum(lower == kth, axis=1) >= tied, axis=1)[:, None]
+    ahead = (upper > kth) | ((upper == kth) & (np.arange(len(ids)) <= last))
+    query, vector = np.nonzero(ahead & np.isfinite(upper))
+    return query, vector, lower[query, vector], upper[query, vector]
 
 
 def most_similar(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the k vectors with the
     highest inner product with each query, the query's own id left out.
 
-    Both frames have vec_id and vector (whole numbers, products below 2**53).
-    Ties go to the smaller vec_id.  Fewer than k vectors give fewer rows.
+    Both frames have vec_id and vector (not empty, whole numbers, products below
+    2**53).  Ties go to the smaller vec_id.  Fewer than k vectors give fewer rows.
     Only vectors of equal length are compared.  A query given several times is
     answered once; repeated vectors are each a candidate.
     """
-    asked = stored(blocks(queries.dropDuplicates(["vec_id"]), QUERY_BLOCK), "queries")
-    held = stored(blocks(vectors, CANDIDATE_BLOCK), "vectors")
-    asked = asked.select("width", F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("cells").alias("query_cells"))
-    # Every block of vectors meets every block of queries.
-    numbers = asked.groupBy("width").agg(F.collect_set("query_block").alias("query_blocks"))
-    pairs = (
-        held.join(F.broadcast(numbers), "width")
-        .select("width", "ids", "cells", F.explode("query_blocks").alias("query_block"))
-        .join(asked, ["width", "query_block"])
-        .repartition("query_block", "ids")
+    queries = queries.dropDuplicates(["vec_id"])
+    query_blocks, blocks = (max(1, -(-f.count() // rows)) for f, rows in ((queries, QUERY_BLOCK), (vectors, CANDIDATE_BLOCK)))
+
+    def block(count: int):
+        return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
+
+    # Every block of vectors meets every block of queries, each pair in a group of its own.
+    key = ["width", "query_block", "block"]
+    asked = (
+        queries.groupBy(F.size("vector").alias("width"), block(query_blocks).alias("query_block"))
+        .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    )
+    held = (
+        vectors.select("vec_id", "vector")
+        .mapInArrow(approximate, "vec_id long, width int, low double, step double, cells binary")
+        .groupBy("width", block(blocks).alias("block"))
+        .agg(F.array_sort(F.collect_list(F.struct("vec_id", "low", "step", "cells"))).alias("vectors"))
+        .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                width = batch.column("width")[row].as_py()
-
-                def values(name: str) -> np.ndarray:
-                    return batch.column(name)[row].values.to_numpy(zero_copy_only=False)
-
-                query_ids, ids = values("query_ids"), values("ids")
-                found = best_of_block(
-                    values("query_cells").reshape(-1, width), query_ids, values("cells").reshape(-1, width), ids, k
+                asked, held = batch.column("queries")[row].values, batch.column("vectors")[row].values
+                own, ids, low, step = (
+                    side.field(name).to_numpy() for side, name in ((asked, "vec_id"), (held, "vec_id"), (held, "low"), (held, "step"))
                 )
-                q, v, score = np.array(list(found), dtype=np.int64).reshape(-1, 3).T
+                exact = asked.field("vector").flatten().to_numpy().reshape(len(own), -1)
+                cells = np.frombuffer(b"".join(held.field("cells").to_pylist()), np.uint8).reshape(len(ids), -1)
+                query, vector, lower, upper = open_candidates(exact, own, ids, low, step, cells, k)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(query_ids[q]), pa.array(ids[v]), pa.array(score)], ["query_id", "vec_id", "score"]
+                    [pa.array(own[query]), pa.array(ids[vector]), pa.array(lower), pa.array(upper)],
+                    ["query_id", "vec_id", "lower", "upper"],
                 )
 
-    found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
-    return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    found = held.join(asked, key).select("queries", "vectors").mapInArrow(
+        search, "query_id long, vec_id long, lower double, upper double"
+    )
+    of_query = Window.partitionBy("query_id")
+    place = F.row_number().over(of_query.orderBy(F.col("lower").desc(), "vec_id"))
+    kth = F.max(F.when(F.col("place") == k, F.struct("lower", "vec_id"))).over(of_query)
+    still_open = (
+        found.withColumn("place", place)
+        .withColumn("kth", kth)
+        .where("kth IS NULL OR upper > kth.lower OR (upper = kth.lower AND vec_id <= kth.vec_id)")
+        .select("query_id", "vec_id")
+        .distinct()
+    )
+    exact = (
+        still_open.join(vectors.select("vec_id", "vector"), "vec_id")
+        .join(queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")), "query_id")
+        .where("size(vector) = size(query)")
+    )
+    product = F.expr("CAST(aggregate(zip_with(vector, query, (x, y) -> x * y), 0D, (sum, x) -> sum + x) AS long)")
+    rank = F.row_number().over(of_query.orderBy(F.col("score").desc(), "vec_id"))
+    scored = exact.select("query_id", "vec_id", product.alias("score"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
