@@ -19,8 +19,10 @@ from marquee.llm.store import table
 
 #: Cells per vector: one byte tells them apart.
 CELLS = 256
-#: Queries and candidates per block.
-QUERY_BLOCK, CANDIDATE_BLOCK = 512, 4096
+#: Most queries and candidates per block.
+QUERY_BLOCK, CANDIDATE_BLOCK = 1 << 16, 1 << 18
+#: Queries and candidates whose scores are held at once.
+QUERY_TILE, VECTOR_TILE = 1024, 4096
 
 
 def integer_vectors(vectors: DataFrame) -> DataFrame:
@@ -56,19 +58,59 @@ def approximate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def open_candidates(queries: np.ndarray, own: np.ndarray, ids: np.ndarray, low: np.ndarray, step: np.ndarray, cells: np.ndarray, k: int):
     """(query row, vector row, lower bound, upper bound) of the vectors that may
-    be among a query's k best of this block, whose ids ascend."""
-    least = (queries @ cells.T.astype(float)) * step + queries.sum(axis=1)[:, None] * low
-    lower = least + np.minimum(queries, 0).sum(axis=1)[:, None] * (step - 1)
-    upper = least + np.maximum(queries, 0).sum(axis=1)[:, None] * (step - 1)
-    lower[own[:, None] == ids] = upper[own[:, None] == ids] = -np.inf
-    k = min(k, len(ids))
-    kth = np.partition(lower, len(ids) - k, axis=1)[:, len(ids) - k, None]
-    # Of the vectors tied at the kth lower bound, those with the smallest ids count.
-    tied = k - (lower > kth).sum(axis=1)[:, None]
-    last = np.argmax(np.cumsum(lower == kth, axis=1) >= tied, axis=1)[:, None]
-    ahead = (upper > kth) | ((upper == kth) & (np.arange(len(ids)) <= last))
-    query, vector = np.nonzero(ahead & np.isfinite(upper))
-    return query, vector, lower[query, vector], upper[query, vector]
+    be among a query's k best of these, whose ids ascend.
+
+    The vectors are scored a few thousand at a time.  Once k are known, a later one
+    counts only if its upper bound is above the kth lower bound so far.
+    """
+    # Scores are whole numbers; single precision holds them exactly up to 2**24.
+    largest = np.abs(low).max(initial=0) + CELLS * step.max(initial=0)
+    kind = np.float32 if np.abs(queries).sum(axis=1).max(initial=0) * largest < 2**24 else np.float64
+    found = []
+    for first in range(0, len(queries), QUERY_TILE):
+        asked, asker = queries[first : first + QUERY_TILE], own[first : first + QUERY_TILE]
+        # The last column adds what a vector may lie above its cells.
+        above = np.maximum(asked, 0).sum(axis=1)
+        slack = above - np.minimum(asked, 0).sum(axis=1)
+        wide = np.column_stack([asked, above]).astype(kind)
+        best = (np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0))
+        bar = np.full(len(asked), -np.inf, kind)
+        for start in range(0, len(ids), VECTOR_TILE):
+            part = slice(start, start + VECTOR_TILE)
+            corner = cells[part].astype(kind) * step[part, None].astype(kind) + low[part, None].astype(kind)
+            upper = wide @ np.column_stack([corner, (step[part] - 1).astype(kind)]).T
+            itself = np.searchsorted(ids[part], asker), np.searchsorted(ids[part], asker, "right")
+            for row in np.flatnonzero(itself[0] < itself[1]):
+                upper[row, itself[0][row] : itself[1][row]] = -np.inf
+            if start == 0 and upper.shape[1] > k:
+                # The kth best lower bound of the first vectors leaves out most of them.
+                lower = upper - slack[:, None] * (step[part] - 1)
+                bar = np.nextafter(np.partition(lower, -k, axis=1)[:, -k].astype(kind), kind(-np.inf))
+            place = np.flatnonzero(upper > bar[:, None])
+            if not len(place):
+                continue
+            query, vector = np.divmod(place, upper.shape[1])
+            high = upper.ravel()[place].astype(float)
+            new = (query, vector + start, high - slack[query] * (step[vector + start] - 1), high)
+            best, bar = still_best(*(np.concatenate(both) for both in zip(best, new)), k, len(asked))
+            bar = bar.astype(kind)
+        found.append((best[0] + first, *best[1:]))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def still_best(query: np.ndarray, vector: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int, queries: int):
+    """Those that may be among their query's k best, and each query's kth lower
+    bound (-inf if it has fewer).  Of equal ones, the first vectors count."""
+    order = np.lexsort((vector, -lower, query))
+    order = order[np.isfinite(upper[order])]
+    query, vector, lower, upper = (column[order] for column in (query, vector, lower, upper))
+    starts = np.searchsorted(query, np.arange(queries))
+    kth = starts + k - 1
+    full = np.append(starts[1:], len(query)) > kth
+    bar, last = np.full(queries, -np.inf), np.full(queries, -1)
+    bar[full], last[full] = lower[kth[full]], vector[kth[full]]
+    stays = (upper > bar[query]) | ((upper == bar[query]) & (vector <= last[query]))
+    return tuple(column[stays] for column in (query, vector, lower, upper)), bar
 
 
 def most_similar(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -81,42 +123,45 @@ def most_similar(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     answered once; repeated vectors are each a candidate.
     """
     queries = queries.dropDuplicates(["vec_id"])
-    query_blocks, blocks = (max(1, -(-f.count() // rows)) for f, rows in ((queries, QUERY_BLOCK), (vectors, CANDIDATE_BLOCK)))
+    asked_rows, rows = queries.count(), vectors.count()
+    query_blocks, blocks = (max(1, -(-n // most)) for n, most in ((asked_rows, QUERY_BLOCK), (rows, CANDIDATE_BLOCK)))
+    # Small tables are cut finer, so that all cores have work.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = max(blocks, min(4 * cores // query_blocks, rows // VECTOR_TILE))
 
     def block(count: int):
         return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
 
+    def every(count: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
     # Every block of vectors meets every block of queries, each pair in a group of its own.
+    # Blocks are large, since each row is sent once per block of the other side.
     key = ["width", "query_block", "block"]
-    asked = (
-        queries.groupBy(F.size("vector").alias("width"), block(query_blocks).alias("query_block"))
-        .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    asked = queries.select(
+        F.size("vector").alias("width"), block(query_blocks).alias("query_block"), every(blocks).alias("block"), "vec_id", "vector"
     )
     held = (
         vectors.select("vec_id", "vector")
         .mapInArrow(approximate, "vec_id long, width int, low double, step double, cells binary")
-        .groupBy("width", block(blocks).alias("block"))
-        .agg(F.array_sort(F.collect_list(F.struct("vec_id", "low", "step", "cells"))).alias("vectors"))
-        .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+        .select("width", every(query_blocks).alias("query_block"), block(blocks).alias("block"), "vec_id", "low", "step", "cells")
     )
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                asked, held = batch.column("queries")[row].values, batch.column("vectors")[row].values
-                own, ids, low, step = (
-                    side.field(name).to_numpy() for side, name in ((asked, "vec_id"), (held, "vec_id"), (held, "low"), (held, "step"))
-                )
-                exact = asked.field("vector").flatten().to_numpy().reshape(len(own), -1)
-                cells = np.frombuffer(b"".join(held.field("cells").to_pylist()), np.uint8).reshape(len(ids), -1)
-                query, vector, lower, upper = open_candidates(exact, own, ids, low, step, cells, k)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(own[query]), pa.array(ids[vector]), pa.array(lower), pa.array(upper)],
-                    ["query_id", "vec_id", "lower", "upper"],
-                )
-
-    found = held.join(asked, key).select("queries", "vectors").mapInArrow(
+    def search(asked: pa.Table, held: pa.Table) -> pa.Table:
+        names = ["query_id", "vec_id", "lower", "upper"]
+        if not asked.num_rows or not held.num_rows:
+            return pa.table([pa.array([], kind) for kind in (pa.int64(), pa.int64(), pa.float64(), pa.float64())], names)
+        own, ids, low, step = (
+            side.column(name).to_numpy() for side, name in ((asked, "vec_id"), (held, "vec_id"), (held, "low"), (held, "step"))
+        )
+        exact = np.concatenate([c.flatten().to_numpy() for c in asked.column("vector").chunks]).reshape(len(own), -1)
+        cells = np.frombuffer(b"".join(held.column("cells").to_pylist()), np.uint8).reshape(len(ids), -1)
+        order = np.argsort(ids, kind="stable")
+        ids = ids[order]
+        query, vector, lower, upper = open_candidates(exact, own, ids, low[order], step[order], cells[order], k)
+        return pa.table([own[query], ids[vector], lower, upper], names)
+
+    found = asked.groupBy(key).cogroup(held.groupBy(key)).applyInArrow(
         search, "query_id long, vec_id long, lower double, upper double"
     )
     of_query = Window.partitionBy("query_id")
