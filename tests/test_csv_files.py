@@ -1,5 +1,7 @@
 """Every CSV file is read by its own header, whatever its name."""
 
+import itertools
+
 import pytest
 
 from marquee.functions.names import lower_camel, lower_camel_col
@@ -52,3 +54,21 @@ def test_names_as_data_and_as_text_agree(spark):
     frame = spark.createDataFrame([(n,) for n in names], "name string")
     assert [r[0] for r in frame.select(lower_camel_col(frame.name)).collect()] == list(map(lower_camel, names))
     assert list(map(lower_camel, names[:6])) == ["releaseYear", "imdbRating", "runtimeMin", "startYear", "2ndValue", "url"]
+
+
+def test_query_size_does_not_depend_on_files_and_headers(spark, tmp_path):
+    orders = list(itertools.permutations(["title", "year", "votes", "rating"]))
+    sizes = []
+    for count in (2, len(orders)):
+        folder = tmp_path / str(count)
+        folder.mkdir()
+        for number, names in enumerate(orders[:count]):
+            row = {"title": f"t{number}", "year": "2001", "votes": "5", "rating": "7.5"}
+            (folder / f"{number}.csv").write_text(",".join(names) + "\n" + ",".join(row[n] for n in names) + "\n")
+        rows = read_csv_feed(spark, [f"{folder}/*.csv"])
+        assert {(r.title, r.year, r.votes, r.rating) for r in rows.collect()} == {
+            (f"t{number}", "2001", "5", "7.5") for number in range(count)}
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        assert "InMemoryFileIndex(1 paths)" in plan
+        sizes.append(len(plan))
+    assert sizes[1] < 1.2 * sizes[0]
