@@ -9,6 +9,7 @@ import unicodedata
 
 from conftest import data_dir
 from marquee import jobs
+from marquee.plans import matching
 from marquee.plans.gold import best_ratings
 
 
@@ -43,3 +44,10 @@ def test_fuzzy_candidates_equal_all_pairs(spark):
                 want.add((t, y, g["showId"], g["title"], g["releaseYear"], d, d == 0))
     got = {tuple(r) for r in jobs.title_fuzzy_match(spark, folder).collect()}
     assert got == want
+
+
+def test_titles_of_many_years_are_compared_once(spark):
+    rows = spark.createDataFrame([("ab", y) for y in range(2000, 2020)], "_key string, year int")
+    movies = spark.createDataFrame([(t, y) for t in ("ab", "abc", "xyz") for y in range(2000, 2020)], "_catKey string, year int")
+    pairs = [tuple(r) for r in matching.near_keys(rows, movies).collect()]
+    assert sorted(pairs) == [("ab", "ab", 0), ("ab", "abc", 1)]
