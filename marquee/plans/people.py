@@ -5,71 +5,70 @@ Both take credits, one row per movie, role and person, as the star schema has th
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.plans.star_schema import with_key
 from marquee.runtime import checkpoint_frame, new_run_root
 
 #: Share of a person's influence that passes on to partners.
 PASSED_ON = 0.85
-#: Rounds end when the influence of all people is known this well.
+#: Rounds end when the influence of every person is known this well, relative to its size.
 ACCURACY = 1e-9
-ROUNDS_PER_PLAN = 3
-
-
-def influence_rounds(accuracy: float = ACCURACY) -> list[float]:
-    """The step size of each round.
-
-    Sharing movies is mutual, so the shares passed on have real eigenvalues of at
-    most PASSED_ON.  Chebyshev steps use that: they reach the accuracy in 37 rounds
-    where plain repetition needs 128, and need no sums over all people.
-    """
-    pace = PASSED_ON / (1 + math.sqrt(1 - PASSED_ON**2))
-    steps = [1.0, 2 / (2 - PASSED_ON**2)]
-    while 2 * pace ** len(steps) > accuracy:
-        steps.append(1 / (1 - PASSED_ON**2 * steps[-1] / 4))
-    return steps
 
 
 def people_influence(credits: DataFrame) -> DataFrame:
     """Per person: movies, partners, and influence as weighted PageRank gives it.
 
     People without partners pass nothing on; what they would is shared by all, which
-    gives everybody the same start, known in advance.  Each round is one join of the
-    pairs of partners with the people's current values, and one sum per person.
+    gives everybody the same start, known in advance.  With influence = weight * value,
+    the values solve weight * value - PASSED_ON * (values of all partners) = start, a
+    symmetric system, by conjugate gradients.  A round adds up each movie's values and
+    hands the sums back to its people, so it moves one row per credit, not one per pair
+    of partners.
     """
     credited = checkpoint_frame(credits.select("movieKey", "person").distinct())
-    pairs = credited.join(credited.withColumnRenamed("person", "partner"), "movieKey").where("person <> partner")
-    pairs = checkpoint_frame(pairs.groupBy("person", "partner").agg(F.count(F.lit(1)).alias("shared")))
-    ties = pairs.groupBy("person").agg(F.count(F.lit(1)).alias("partners"), F.sum("shared").alias("weight"))
-    people = credited.groupBy("person").agg(F.count(F.lit(1)).alias("movies")).join(ties, "person", "left")
-    people = checkpoint_frame(people.fillna({"partners": 0, "weight": 0}))
+    people = checkpoint_frame(with_key(credited.groupBy("person").agg(F.count(F.lit(1)).alias("movies")), "id", ["person"]))
+    crew = F.count(F.lit(1)).over(Window.partitionBy("movieKey"))
+    credited = checkpoint_frame(credited.join(people, "person").select("movieKey", "id", (crew - 1).alias("others")))
+    shared = credited.where("others > 0").select("movieKey", "id")
+    pairs = shared.join(shared.withColumnRenamed("id", "partner"), "movieKey").where("id <> partner")
+    partners = pairs.select("id", "partner").distinct().groupBy("id").agg(F.count(F.lit(1)).alias("partners"))
+    ties = credited.groupBy("id").agg(F.sum("others").alias("weight")).join(partners, "id", "left")
+    people = checkpoint_frame(people.join(ties.fillna({"partners": 0}), "id"))
     number, alone = people.agg(F.count(F.lit(1)), F.count_if(F.expr("partners = 0"))).first()
     if not number:
         return people.select("person", "movies", "partners", F.lit(0.0).alias("influence"))
     start = (1 - PASSED_ON) / (number - PASSED_ON * alone)
 
-    # A tie of each person to themselves brings their own values to the sum, so that
-    # a round reads the state once and several rounds fit in one plan.
-    own = people.where("partners > 0").select("person", F.col("person").alias("partner"), F.lit(0).alias("shared"))
-    pairs = checkpoint_frame(pairs.unionByName(own))
+    # No value is off by a larger share than the largest rest has of the start, since
+    # all partners' values only add up.
     state = people.where("partners > 0").select(
-        F.col("person").alias("partner"), "weight", F.lit(start).alias("now"), F.lit(0.0).alias("before"))
-    for number, step in enumerate(influence_rounds(), 1):
-        given = F.sum(F.col("shared") * F.col("now") / F.col("weight")) * PASSED_ON
-        itself = F.max(F.when(F.col("person") == F.col("partner"), F.struct("weight", "now", "before")))
-        sums = pairs.join(state, "partner").groupBy("person").agg(given.alias("received"), itself.alias("own"))
-        moved = step * (F.col("received") + start - F.col("own.before")) + F.col("own.before")
-        state = sums.select(F.col("person").alias("partner"), "own.weight", moved.alias("now"), F.col("own.now").alias("before"))
-        if number % ROUNDS_PER_PLAN == 0:
-            state = checkpoint_frame(state)
-    state = state.withColumnRenamed("partner", "person")
-    return people.join(state.select("person", F.col("now").alias("influence")), "person", "left").select(
+        "id", "weight", F.lit(0.0).alias("value"), F.lit(start).alias("rest"), (start / F.col("weight")).alias("step"))
+    size, largest = _rest(state)
+    while largest > ACCURACY * start:
+        of_movie = F.sum("step").over(Window.partitionBy("movieKey"))
+        given = shared.join(state.select("id", "step"), "id").select("id", (of_movie - F.col("step")).alias("given"))
+        moved = F.col("weight") * F.col("step") - PASSED_ON * F.col("given")
+        state = checkpoint_frame(state.join(given.groupBy("id").agg(F.sum("given").alias("given")), "id").select(
+            *state.columns, moved.alias("moved")))
+        length = size / state.agg(F.sum(F.col("step") * F.col("moved"))).first()[0]
+        state = state.select("id", "weight", (F.col("value") + length * F.col("step")).alias("value"),
+                             (F.col("rest") - length * F.col("moved")).alias("rest"), "step")
+        before, (size, largest) = size, _rest(state)
+        state = state.withColumn("step", F.col("rest") / F.col("weight") + size / before * F.col("step"))
+    influence = state.select("id", (F.col("weight") * F.col("value")).alias("influence"))
+    return people.join(influence, "id", "left").select(
         "person", "movies", "partners", F.coalesce("influence", F.lit(start)).alias("influence"))
 
 
+def _rest(state: DataFrame) -> tuple[float, float]:
+    """How far the values are from solving the system: in all, and at most for one person."""
+    rest = F.col("rest")
+    size, largest = state.agg(F.sum(rest * rest / F.col("weight")), F.max(F.abs(rest))).first()
+    return size or 0.0, largest or 0.0
+
+
 def collaboration_distance(credits: DataFrame) -> DataFrame:
     """How many shared movies lead from each person to the most credited one, and
     the partner through whom.

@@ -71,6 +71,15 @@ def test_influence_solves_the_equations(credits):
     assert sum(v for _, _, v in got.values()) == pytest.approx(1)
 
 
+def test_influence_stores_no_pairs_of_partners(spark, monkeypatch):
+    credits = spark.range(300).selectExpr("id % 10 AS movieKey", "'cast' AS role", "concat('P', id) AS person")
+    stored = []
+    keep = people.checkpoint_frame
+    monkeypatch.setattr(people, "checkpoint_frame", lambda rows: stored.append(keep(rows)) or stored[-1])
+    assert people.people_influence(credits).where("partners = 29").count() == 300
+    assert max(rows.count() for rows in stored) == 300
+
+
 def test_distances_are_the_shortest(credits):
     want = exact_distances(movies_of(credits.collect()))
     got = people.collaboration_distance(credits).collect()
