@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 from marquee.plans.runs import year_range_contributions
+from marquee.streaming import ratings_ingest
 
 
 def _land(root, files):
@@ -17,3 +20,12 @@ def test_year_range_opens_files_once_for_their_headers(spark, tmp_path):
     found = year_range_contributions(spark, str(tmp_path), 2009, 2012)
     assert "MapInArrow" not in found._jdf.queryExecution().toString()
     assert sorted(map(tuple, found.collect())) == [(2010, 2, 2), (2011, 2, 2)]
+
+
+def test_stream_takes_many_files_at_a_time(spark, tmp_path):
+    _land(tmp_path / "in", 40)
+    usual = spark.conf.get(ratings_ingest.LISTING)
+    ratings_ingest.start_ratings_ingest(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "log")).awaitTermination()
+    assert len([name for name in os.listdir(tmp_path / "out") if "=" in name]) == 1
+    assert spark.conf.get(ratings_ingest.LISTING) == usual
+    assert ratings_ingest.ingested_ratings(spark, str(tmp_path / "out")).select("title").distinct().count() == 40
