@@ -4,17 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.runtime import new_run_root
+from marquee.runtime import stored as stored
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def stored(df: DataFrame, kind: str) -> DataFrame:
-    """The frame written once as Parquet under the shared checkpoint folder
-    and read back, so later steps neither recompute it nor depend on the
-    executors that made it."""
-    path = new_run_root(df.sparkSession, kind)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,5 +1,5 @@
 """Fuzzy title candidates against an all-pairs comparison on the smallest
-tables: the deletion-neighbourhood join must find exactly the pairs within
+tables: the join on signatures must find exactly the pairs within
 one edit and one year."""
 
 from __future__ import annotations
@@ -7,6 +7,8 @@ from __future__ import annotations
 import re
 import unicodedata
 
+from pyspark.sql import functions as F
+
 from conftest import data_dir
 from marquee import jobs
 from marquee.plans import matching
@@ -51,3 +53,20 @@ def test_titles_of_many_years_are_compared_once(spark):
     movies = spark.createDataFrame([(t, y) for t in ("ab", "abc", "xyz") for y in range(2000, 2020)], "_catKey string, year int")
     pairs = [tuple(r) for r in matching.near_keys(rows, movies).collect()]
     assert sorted(pairs) == [("ab", "ab", 0), ("ab", "abc", 1)]
+
+
+def test_near_keys_share_one_of_few_signatures(spark):
+    keys = ["", "a", "up", "aaaa", "episode 1017", "l’été à paris", "东京物语", "🎬 night 🎬", "the paper bones " * 20]
+    near = {(k, k[:i] + new + k[i + cut:]) for k in keys for i in {0, 1, 2, 5, len(k) // 2, len(k) - 1, len(k)} if 0 <= i <= len(k)
+            for new, cut in (("", 1), ("e", 1), ("q", 1), ("z", 0), ("語", 0))}
+    signs = matching._near_signatures
+    got = spark.createDataFrame(sorted(near), "a string, b string").select(
+        "a", "b", F.arrays_overlap(signs(F.col("a")), signs(F.col("b"))).alias("meet"), F.size(signs(F.col("a"))).alias("count")).collect()
+    assert len(got) > 100 and [r for r in got if not r.meet or r["count"] > 8] == []
+
+
+def test_titles_get_their_keys_once(spark):
+    folder = data_dir("sf0.001")
+    rows = jobs.silver_ratings(spark, folder).select("title", "releaseYear")
+    movies = jobs.silver_catalog(spark, folder).selectExpr("title catalogTitle", "releaseYear catalogYear")
+    assert not [f for f in matching.near_titles(rows, movies).inputFiles() if "rating_rows" in f or "catalog_titles" in f]
