@@ -19,7 +19,7 @@ from marquee.operators.survivorship import keep_first
 from marquee.plans.gold import BEST, GOLD_COLUMNS, best_rating_order, enrich, gold_rows
 from marquee.plans.matching import near_titles
 from marquee.plans.silver import ENTITY_KEY
-from marquee.runtime import checkpoint_frame
+from marquee.runtime import checkpoint_frame, stored
 
 FIELDS = ["sameKey", "sameYear", "sameDirector", "sameRuntime"]
 ROUNDS = 20
@@ -98,9 +98,11 @@ def gold_with_linked_ratings(movies: DataFrame, best: DataFrame) -> DataFrame:
     Only ratings rows that no movie matches are given away, and one may serve
     several movies.  All other movies keep their gold row.
     """
-    pairs = linked_titles(best, movies).where(F.col("matchProbability") >= LINKED)
-    catalog = movies.select(*ENTITY_KEY)
-    free = best.join(catalog, ENTITY_KEY, "left_anti")
+    # Read several times below; of the movies only what identifies a film.
+    best = stored(best, "best-ratings")
+    films = stored(movies.select(*ENTITY_KEY, "primaryDirector", "duration"), "films")
+    pairs = linked_titles(best, films).where(F.col("matchProbability") >= LINKED)
+    free = best.join(films.select(*ENTITY_KEY), ENTITY_KEY, "left_anti")
     taken = best.select(F.col("title").alias("catalogTitle"), F.col("releaseYear").alias("catalogYear"))
     candidates = pairs.join(taken, ["catalogTitle", "catalogYear"], "left_anti").join(free, ENTITY_KEY)
     order = ["matchProbability DESC", *best_rating_order(best), "title", "releaseYear"]

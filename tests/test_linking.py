@@ -10,6 +10,7 @@ from conftest import data_dir
 from marquee import jobs
 from marquee.functions.values import variant_key
 from marquee.plans.gold import GOLD_COLUMNS, best_ratings, catalog_movies
+from marquee.plans.linking import gold_with_linked_ratings
 
 SCALE = "odd"
 
@@ -92,3 +93,10 @@ def test_movies_take_the_ratings_of_their_most_probable_match(spark, sides, chan
         assert r.imdbVotes == (before.imdbVotes if source.imdbVotes is None else source.imdbVotes)
         assert (r.showId, r.ageCertification) == (before.showId, before.ageCertification)
     assert linked > 0
+
+
+def test_linked_gold_cleans_the_ratings_once(spark):
+    folder = data_dir("sf0.001")
+    gold = gold_with_linked_ratings(
+        catalog_movies(jobs.silver_catalog(spark, folder)), best_ratings(jobs.silver_ratings(spark, folder)))
+    assert not [f for f in gold.inputFiles() if "rating_rows" in f]
