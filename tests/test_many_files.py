@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from marquee.plans.runs import year_range_contributions
+from marquee.sources.csv_files import HEADER_TASKS, file_headers
 from marquee.streaming import ratings_ingest
 
 
@@ -29,3 +30,13 @@ def test_stream_takes_many_files_at_a_time(spark, tmp_path):
     assert len([name for name in os.listdir(tmp_path / "out") if "=" in name]) == 1
     assert spark.conf.get(ratings_ingest.LISTING) == usual
     assert ratings_ingest.ingested_ratings(spark, str(tmp_path / "out")).select("title").distinct().count() == 40
+
+
+def test_headers_of_many_files_take_few_tasks(spark, tmp_path):
+    _land(tmp_path, 220)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")
+    try:
+        headers = file_headers(spark, [f"{tmp_path}/{year}/*.csv" for year in (2010, 2011)])
+        assert headers.rdd.getNumPartitions() == HEADER_TASKS and headers.distinct().count() == 220
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
