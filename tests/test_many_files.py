@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 from marquee.plans.runs import year_range_contributions
-from marquee.sources.csv_files import HEADER_TASKS, file_headers
+from marquee.sources import csv_files
+from marquee.sources.csv_files import HEADER_TASKS, file_headers, read_csv_feed
 from marquee.streaming import ratings_ingest
 
 
@@ -40,3 +41,17 @@ def test_headers_of_many_files_take_few_tasks(spark, tmp_path):
         assert headers.rdd.getNumPartitions() == HEADER_TASKS and headers.distinct().count() == 220
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_small_files_are_read_in_few_tasks_and_large_ones_in_many(spark, tmp_path, monkeypatch):
+    _land(tmp_path, 220)
+    folders = [f"{tmp_path}/{year}/*.csv" for year in (2010, 2011)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")
+    try:
+        rows = read_csv_feed(spark, folders)
+        assert rows.rdd.getNumPartitions() == HEADER_TASKS
+        assert {r.title for r in rows.collect()} == {f"T{i}" for i in range(220)} and rows.count() == 220
+        monkeypatch.setattr(csv_files, "TASK_BYTES", 10)
+        assert read_csv_feed(spark, folders).rdd.getNumPartitions() == 220
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
